@@ -147,3 +147,25 @@ def fold_text(value: str) -> str:
 
 def day_text(c: str | Column) -> Column:
     return F.date_format(to_col(c), "yyyy-MM-dd")
+
+
+def one_row(*parts):
+    """Put the columns of several one-row frames side by side in one row.
+
+    Each part keeps its own columns and leaves the others null; the parts are
+    stacked with a union and folded with ``first(ignorenulls)``, so no join is
+    needed.  Every part must hold at most one row.
+    """
+    from functools import reduce
+
+    fields = [(f.name, f.dataType) for p in parts for f in p.schema.fields]
+    names = [n for n, _ in fields]
+    if len(set(names)) != len(names):
+        raise ValueError(f"one_row parts share column names: {names}")
+
+    def widen(p):
+        own = set(p.columns)
+        return p.select(*[F.col(n) if n in own else F.lit(None).cast(t).alias(n) for n, t in fields])
+
+    stacked = reduce(lambda a, b: a.unionByName(b), [widen(p) for p in parts])
+    return stacked.agg(*[F.first(n, ignorenulls=True).alias(n) for n in names])

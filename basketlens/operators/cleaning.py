@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import (
+    DATETIME_PATTERN,
     KEY_FIELDS,
+    MISSING_TOKENS,
+    QUANTITY_PATTERN,
     REQUIRED_FIELDS,
     day_text,
     is_missing,
@@ -139,3 +142,87 @@ __all__ = [
     "stringify_keys",
     "with_day",
 ]
+
+
+# --- reference SQL ------------------------------------------------------------
+# The same cleaning written as plain SQL over a ``purchase_lines`` table (DuckDB
+# dialect), used by the tests to check the DataFrame operators row for row.
+
+MISSING_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+
+PARSED_LINES_SQL = f"""
+SELECT *,
+  CASE WHEN datetime IS NOT NULL AND datetime NOT IN ({MISSING_TOKENS_SQL})
+        AND regexp_matches(trim(datetime), '{DATETIME_PATTERN}')
+       THEN try_strptime(replace(trim(datetime), 'T', ' '),
+                         ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M', '%Y-%m-%d']) END AS _dt,
+  CASE WHEN quantity IS NOT NULL AND quantity NOT IN ({MISSING_TOKENS_SQL})
+        AND regexp_matches(trim(quantity), '{QUANTITY_PATTERN}')
+        AND isfinite(TRY_CAST(trim(quantity) AS DOUBLE))
+       THEN TRY_CAST(trim(quantity) AS DOUBLE) END AS _qty,
+  transaction_id IS NOT NULL AND transaction_id NOT IN ({MISSING_TOKENS_SQL}) AS _ok_transaction_id,
+  customer_id IS NOT NULL AND customer_id NOT IN ({MISSING_TOKENS_SQL}) AS _ok_customer_id,
+  product_id IS NOT NULL AND product_id NOT IN ({MISSING_TOKENS_SQL}) AS _ok_product_id,
+  category IS NOT NULL AND category NOT IN ({MISSING_TOKENS_SQL}) AS _ok_category,
+  store IS NOT NULL AND store NOT IN ({MISSING_TOKENS_SQL}) AS _ok_store
+FROM purchase_lines
+"""
+
+CLEAN_TRANSACTIONS_SQL = f"""
+SELECT transaction_id, _dt AS datetime, customer_id, product_id, category,
+       _qty AS quantity, store, source_name, line_no
+FROM ({PARSED_LINES_SQL})
+WHERE _ok_transaction_id AND _ok_customer_id AND _ok_product_id AND _ok_category AND _ok_store
+  AND _dt IS NOT NULL AND _qty IS NOT NULL
+"""
+
+INVALID_ROWS_SQL = f"""
+SELECT transaction_id, datetime, customer_id, product_id, category, quantity, store,
+       source_name, line_no, reasons
+FROM (
+  SELECT *, list_filter([
+      CASE WHEN NOT _ok_transaction_id THEN 'transaction_id' END,
+      CASE WHEN _dt IS NULL THEN 'datetime' END,
+      CASE WHEN NOT _ok_customer_id THEN 'customer_id' END,
+      CASE WHEN NOT _ok_product_id THEN 'product_id' END,
+      CASE WHEN NOT _ok_category THEN 'category' END,
+      CASE WHEN _qty IS NULL THEN 'quantity' END,
+      CASE WHEN NOT _ok_store THEN 'store' END], lambda x: x IS NOT NULL) AS reasons
+  FROM ({PARSED_LINES_SQL})
+)
+WHERE len(reasons) > 0
+"""
+
+COERCE_DATETIME_SQL = f"""
+SELECT DISTINCT datetime AS raw, _dt AS parsed
+FROM ({PARSED_LINES_SQL}) WHERE datetime IS NOT NULL
+"""
+
+COERCE_QUANTITY_SQL = f"""
+SELECT DISTINCT quantity AS raw, _qty AS parsed
+FROM ({PARSED_LINES_SQL}) WHERE quantity IS NOT NULL
+"""
+
+DROP_INVALID_ROWS_SQL = f"""
+SELECT * FROM purchase_lines
+WHERE {" AND ".join(f"{c} IS NOT NULL AND {c} NOT IN ({MISSING_TOKENS_SQL})" for c in REQUIRED_FIELDS)}
+"""
+
+STRINGIFY_KEYS_SQL = """
+SELECT CAST(transaction_id AS VARCHAR) AS transaction_id, CAST(customer_id AS VARCHAR) AS customer_id,
+       CAST(product_id AS VARCHAR) AS product_id, CAST(category AS VARCHAR) AS category,
+       CAST(store AS VARCHAR) AS store, source_name, line_no
+FROM purchase_lines
+"""
+
+# Sunday-start week keys: dow is 1 for Sunday to 7 for Saturday.
+WEEK_KEY_SQL = "printf('%d-S%02d', year(day), (dayofyear(day) + 7 - (dayofweek(day) + 1)) // 7)"
+WEEK_US_KEY_SQL = (
+    "printf('%d-S%02d', year(day), "
+    "(dayofyear(CAST(day + (7 - (dayofweek(day) + 1)) * INTERVAL 1 DAY AS DATE)) + 6) // 7)"
+)
+
+CALENDAR_KEYS_SQL = f"""
+SELECT *, {WEEK_KEY_SQL} AS week, {WEEK_US_KEY_SQL} AS week_us
+FROM (SELECT *, CAST(datetime AS DATE) AS day FROM ({CLEAN_TRANSACTIONS_SQL}))
+"""

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.columns import day_text, week_key, week_us_key
+from basketlens.functions.columns import day_text, one_row, week_key, week_us_key
+from basketlens.operators.cleaning import CLEAN_TRANSACTIONS_SQL, WEEK_KEY_SQL, WEEK_US_KEY_SQL
 
 
 def _day(tx: DataFrame) -> DataFrame:
@@ -215,8 +216,8 @@ def per_source_top_products(tx: DataFrame, n: int = 10) -> DataFrame:
 def headline_leaders(tx: DataFrame) -> DataFrame:
     """One row: top product and category by units, peak day by baskets.
 
-    Each leader is a max over a (measure, reversed key) struct, a single
-    aggregation with no sort; the three one-row results are cross-joined.
+    Each leader is a min over a (negated measure, key) struct, a single
+    aggregation with no sort; the three one-row results are put side by side.
     """
 
     def leader(key: str, measure: F.Column, name: str) -> DataFrame:
@@ -234,4 +235,92 @@ def headline_leaders(tx: DataFrame) -> DataFrame:
         .agg(F.count_distinct("transaction_id").alias("m"))
         .agg(F.min_by(F.col("day"), F.struct(-F.col("m"), F.col("day"))).alias("peak_day"))
     )
-    return product.crossJoin(category).crossJoin(day)
+    return one_row(product, category, day)
+
+
+# --- reference SQL ------------------------------------------------------------
+# The same results as plain SQL over a ``purchase_lines`` table (DuckDB
+# dialect), built on the reference cleaning SQL; the tests compare each
+# DataFrame operator with its SQL row for row.
+
+_CLEAN = f"WITH clean AS ({CLEAN_TRANSACTIONS_SQL}), dated AS (SELECT *, CAST(datetime AS DATE) AS day FROM clean)"
+
+KPIS_SQL = f"""{_CLEAN}
+SELECT CAST(sum(quantity) AS DOUBLE) AS total_units, count(DISTINCT transaction_id) AS total_transactions,
+       count(DISTINCT customer_id) AS total_customers, count(DISTINCT product_id) AS total_products
+FROM clean
+"""
+
+PER_SOURCE_KPIS_SQL = f"""{_CLEAN}
+SELECT source_name, CAST(sum(quantity) AS DOUBLE) AS total_units,
+       count(DISTINCT transaction_id) AS total_transactions,
+       count(DISTINCT customer_id) AS total_customers, count(DISTINCT product_id) AS total_products
+FROM clean GROUP BY source_name
+"""
+
+SOURCE_PROFILE_SQL = f"""{_CLEAN}
+SELECT source_name, count(*) AS row_count, strftime(min(day), '%Y-%m-%d') AS date_min,
+       strftime(max(day), '%Y-%m-%d') AS date_max
+FROM dated GROUP BY source_name
+"""
+
+DAILY_TRANSACTIONS_SQL = f"""{_CLEAN}
+SELECT day, count(DISTINCT transaction_id) AS transactions FROM dated GROUP BY day ORDER BY day
+"""
+
+DAILY_UNITS_SQL = f"""{_CLEAN}
+SELECT day, CAST(sum(quantity) AS DOUBLE) AS units FROM dated GROUP BY day ORDER BY day
+"""
+
+WEEKLY_UNITS_SQL = f"""{_CLEAN}
+SELECT {WEEK_KEY_SQL} AS week, CAST(sum(quantity) AS DOUBLE) AS units FROM dated GROUP BY 1 ORDER BY 1
+"""
+
+WEEKLY_UNITS_US_SQL = f"""{_CLEAN}
+SELECT {WEEK_US_KEY_SQL} AS week_us, CAST(sum(quantity) AS DOUBLE) AS units FROM dated GROUP BY 1 ORDER BY 1
+"""
+
+CATEGORY_VOLUME_SQL = f"""{_CLEAN}
+SELECT category, CAST(sum(quantity) AS DOUBLE) AS units FROM clean GROUP BY category
+ORDER BY units DESC, category
+"""
+
+CATEGORY_CUSTOMER_UNITS_SQL = f"""{_CLEAN}
+SELECT category, customer_id, CAST(sum(quantity) AS DOUBLE) AS units FROM clean GROUP BY category, customer_id
+"""
+
+CATEGORY_BOXPLOT_SQL = f"""{_CLEAN},
+pairs AS (SELECT category, customer_id, sum(quantity) AS units FROM clean GROUP BY category, customer_id)
+SELECT category, CAST(min(units) AS DOUBLE) AS min, quantile_cont(units, 0.25) AS q1,
+       quantile_cont(units, 0.5) AS median, quantile_cont(units, 0.75) AS q3,
+       CAST(max(units) AS DOUBLE) AS max
+FROM pairs GROUP BY category
+"""
+
+TOP_PRODUCTS_SQL = f"""{_CLEAN}
+SELECT product_id, CAST(sum(quantity) AS DOUBLE) AS units FROM clean GROUP BY product_id
+ORDER BY units DESC, product_id LIMIT 10
+"""
+
+TOP_CUSTOMERS_SQL = f"""{_CLEAN}
+SELECT customer_id, count(DISTINCT transaction_id) AS transactions FROM clean GROUP BY customer_id
+ORDER BY transactions DESC, customer_id LIMIT 10
+"""
+
+PER_SOURCE_TOP_PRODUCTS_SQL = f"""{_CLEAN},
+units AS (SELECT source_name, product_id, CAST(sum(quantity) AS DOUBLE) AS units
+          FROM clean GROUP BY source_name, product_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY source_name ORDER BY units DESC, product_id) AS rank
+           FROM units)
+SELECT source_name, CAST(rank AS INTEGER) AS rank, product_id, units FROM ranked WHERE rank <= 10
+"""
+
+HEADLINE_LEADERS_SQL = f"""{_CLEAN}
+SELECT
+  (SELECT product_id FROM clean GROUP BY product_id ORDER BY sum(quantity) DESC, product_id LIMIT 1)
+    AS top_product,
+  (SELECT category FROM clean GROUP BY category ORDER BY sum(quantity) DESC, category LIMIT 1)
+    AS top_category,
+  (SELECT day FROM dated GROUP BY day ORDER BY count(DISTINCT transaction_id) DESC, day LIMIT 1)
+    AS peak_day
+"""

@@ -52,10 +52,16 @@ def customer_features_approx(tx: DataFrame, rsd: float = 0.02) -> DataFrame:
 
 
 def _stats_join(feat: DataFrame, stats: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """Attach each group's statistics to its customers.
+
+    Without groups the statistics are one row: it is broadcast (its size is
+    fixed) and joined on a constant key, so the customer table is never
+    shuffled.
+    """
     if group_cols:
         return feat.join(stats, list(group_cols))
-    # One row of statistics: broadcasting it is always safe.
-    return feat.crossJoin(F.broadcast(stats))
+    key = "_all"
+    return feat.withColumn(key, F.lit(0)).join(F.broadcast(stats.withColumn(key, F.lit(0))), key).drop(key)
 
 
 def minmax_features(feat: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -81,7 +87,7 @@ def standardized_features(feat: DataFrame) -> DataFrame:
     for f in FEATURES:
         aggs += [F.avg(f).alias(f"_mean_{f}"), F.stddev_samp(f).alias(f"_sd_{f}")]
     stats = feat.agg(*aggs)
-    joined = feat.crossJoin(F.broadcast(stats))
+    joined = _stats_join(feat, stats, ())
     cols = []
     for f in FEATURES:
         sd = F.col(f"_sd_{f}")
