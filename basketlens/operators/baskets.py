@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.operators.cleaning import CLEAN_TRANSACTIONS_SQL
+
 
 def baskets(tx: DataFrame, item_col: str = "product_id") -> DataFrame:
     """The sorted distinct items of each basket."""
@@ -82,3 +84,25 @@ def association_rules(
         F.col("lift").cast("double").alias("lift"),
         F.col("support").cast("double").alias("support"),
     )
+
+
+# --- reference SQL ------------------------------------------------------------
+# Baskets and pair counts as plain SQL over ``purchase_lines`` (DuckDB
+# dialect); the tests compare the DataFrame operators with them.
+
+BASKETS_SQL = f"""
+WITH clean AS ({CLEAN_TRANSACTIONS_SQL})
+SELECT transaction_id, list(DISTINCT product_id ORDER BY product_id) AS items
+FROM clean GROUP BY transaction_id
+"""
+
+MULTI_ITEM_BASKETS_SQL = f"SELECT * FROM ({BASKETS_SQL}) WHERE len(items) >= 2"
+
+PRODUCT_COOCCURRENCE_SQL = f"""
+WITH clean AS ({CLEAN_TRANSACTIONS_SQL}),
+items AS (SELECT DISTINCT transaction_id, product_id FROM clean)
+SELECT a.product_id, b.product_id AS other_id, count(*) AS score,
+       min(a.transaction_id) AS first_transaction_id
+FROM items a JOIN items b ON a.transaction_id = b.transaction_id AND a.product_id <> b.product_id
+GROUP BY a.product_id, b.product_id
+"""

@@ -17,7 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.operators.baskets import product_cooccurrence
+from basketlens.operators.baskets import PRODUCT_COOCCURRENCE_SQL, product_cooccurrence
+from basketlens.operators.cleaning import CLEAN_TRANSACTIONS_SQL
 
 ITEM_TYPE = "array<struct<label:string,score:bigint>>"
 
@@ -135,3 +136,45 @@ def per_source_recommendations(tx: DataFrame, n: int = 5) -> DataFrame:
     """Product recommendations computed inside each source file alone."""
     cooc = product_cooccurrence(tx, ("source_name",))
     return product_recommendations(cooc, n, ("source_name",))
+
+
+# --- reference SQL ------------------------------------------------------------
+# The recommender as plain SQL over ``purchase_lines`` (DuckDB dialect); the
+# tests compare the DataFrame operators with it.
+
+CUSTOMER_PRODUCTS_SQL = f"""
+WITH clean AS ({CLEAN_TRANSACTIONS_SQL})
+SELECT DISTINCT customer_id, product_id FROM clean
+"""
+
+CANDIDATE_SCORES_SQL = f"""
+WITH bought AS ({CUSTOMER_PRODUCTS_SQL}),
+cooc AS ({PRODUCT_COOCCURRENCE_SQL}),
+summed AS (
+  SELECT b.customer_id, c.other_id AS product_id, CAST(sum(c.score) AS BIGINT) AS score
+  FROM bought b JOIN cooc c ON b.product_id = c.product_id
+  GROUP BY b.customer_id, c.other_id
+)
+SELECT s.* FROM summed s
+WHERE s.score > 0 AND NOT EXISTS (
+  SELECT 1 FROM bought b WHERE b.customer_id = s.customer_id AND b.product_id = s.product_id)
+"""
+
+PRODUCT_RECOMMENDATIONS_SQL = f"""
+WITH cooc AS ({PRODUCT_COOCCURRENCE_SQL}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id
+                               ORDER BY score DESC, first_transaction_id, other_id) AS rank
+  FROM cooc)
+SELECT product_id, CAST(rank AS INTEGER) AS rank, other_id AS recommended_id, score
+FROM ranked WHERE rank <= 5
+"""
+
+CUSTOMER_RECOMMENDATIONS_SQL = f"""
+WITH scores AS ({CANDIDATE_SCORES_SQL}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id) AS rank
+  FROM scores)
+SELECT customer_id, CAST(rank AS INTEGER) AS rank, product_id AS recommended_id, score
+FROM ranked WHERE rank <= 5
+"""

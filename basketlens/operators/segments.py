@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.io import cut_lineage
+from basketlens.operators.cleaning import CLEAN_TRANSACTIONS_SQL
 
 FEATURES = ("frequency", "distinct_products", "total_volume", "category_diversity")
 
@@ -391,3 +392,60 @@ def segment_summary(seg: DataFrame) -> DataFrame:
             "customers", "avg_frequency", "avg_distinct_products", "avg_total_volume", "avg_category_diversity")])
         .orderBy("cluster")
     )
+
+
+# --- reference SQL ------------------------------------------------------------
+# Customer features and their scalings as plain SQL over ``purchase_lines``
+# (DuckDB dialect); the tests compare the DataFrame operators with them.
+
+CUSTOMER_FEATURES_SQL = f"""
+WITH clean AS ({CLEAN_TRANSACTIONS_SQL})
+SELECT customer_id, count(DISTINCT transaction_id) AS frequency,
+       count(DISTINCT product_id) AS distinct_products,
+       CAST(sum(quantity) AS DOUBLE) AS total_volume,
+       count(DISTINCT category) AS category_diversity
+FROM clean GROUP BY customer_id
+"""
+
+
+def _scaled_sql(expr: str, stats: str) -> str:
+    cols = ",\n  ".join(expr.format(f=f) + f" AS {f}" for f in FEATURES)
+    aggs = ",\n  ".join(s.format(f=f) for f in FEATURES for s in stats.split(";"))
+    return f"""
+WITH feat AS ({CUSTOMER_FEATURES_SQL}),
+stats AS (SELECT {aggs} FROM feat)
+SELECT customer_id,
+  {cols}
+FROM feat, stats
+"""
+
+
+MINMAX_FEATURES_SQL = _scaled_sql(
+    "CASE WHEN max_{f} = min_{f} THEN 0.0 ELSE (CAST({f} AS DOUBLE) - min_{f}) / (max_{f} - min_{f}) END",
+    "CAST(min({f}) AS DOUBLE) AS min_{f};CAST(max({f}) AS DOUBLE) AS max_{f}",
+)
+
+STANDARDIZED_FEATURES_SQL = _scaled_sql(
+    "CASE WHEN sd_{f} IS NULL OR sd_{f} = 0 THEN 0.0 ELSE (CAST({f} AS DOUBLE) - mean_{f}) / sd_{f} END",
+    "avg({f}) AS mean_{f};stddev_samp({f}) AS sd_{f}",
+)
+
+FEATURE_CORRELATION_SQL = f"""
+WITH feat AS ({CUSTOMER_FEATURES_SQL}),
+cells AS (
+  {" UNION ALL ".join(
+      f"SELECT '{a}' AS row_feature, '{b}' AS column_feature, "
+      f"corr(CAST({a} AS DOUBLE), CAST({b} AS DOUBLE)) AS r FROM feat"
+      for a in FEATURES for b in FEATURES)}
+)
+SELECT row_feature, column_feature,
+       CASE WHEN r IS NULL OR isnan(r) THEN 0.0 ELSE round_even(r, 3) END AS value
+FROM cells
+"""
+
+CORRELATION_MATRIX_SQL = f"""
+WITH cells AS ({FEATURE_CORRELATION_SQL})
+SELECT row_feature,
+  {", ".join(f"coalesce(max(value) FILTER (WHERE column_feature = '{b}'), 0.0) AS {b}" for b in FEATURES)}
+FROM cells GROUP BY row_feature
+"""
