@@ -51,6 +51,20 @@ def product_cooccurrence(tx: DataFrame, group_cols: Sequence[str] = ()) -> DataF
     )
 
 
+def pair_counts(tx: DataFrame) -> DataFrame:
+    """For each ordered pair of different products, the number of baskets
+    holding both (``product_cooccurrence`` without the tie-break column)."""
+    items = basket_items(tx)
+    a = items.select("transaction_id", "product_id")
+    b = items.select("transaction_id", F.col("product_id").alias("other_id"))
+    return (
+        a.join(b, "transaction_id")
+        .where(F.col("product_id") != F.col("other_id"))
+        .groupBy("product_id", "other_id")
+        .agg(F.count(F.lit(1)).alias("score"))
+    )
+
+
 def _fp_growth(tx: DataFrame, min_support: float, min_confidence: float, item_col: str):
     from pyspark.ml.fpm import FPGrowth
 

@@ -17,7 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.operators.baskets import PRODUCT_COOCCURRENCE_SQL, product_cooccurrence
+from basketlens.io import cut_lineage
+from basketlens.operators.baskets import PRODUCT_COOCCURRENCE_SQL, pair_counts, product_cooccurrence
 from basketlens.operators.cleaning import CLEAN_TRANSACTIONS_SQL
 
 ITEM_TYPE = "array<struct<label:string,score:bigint>>"
@@ -28,20 +29,91 @@ def customer_products(tx: DataFrame) -> DataFrame:
     return tx.select("customer_id", "product_id").distinct()
 
 
-def candidate_scores(tx: DataFrame, cooc: DataFrame | None = None) -> DataFrame:
+# Largest pair table that candidate scoring ships to every task.  About 30
+# bytes per hashed pair, so the limit keeps the broadcast near 60 MB.
+BROADCAST_PAIR_LIMIT = 2_000_000
+
+
+def _hashes_unique(lines: DataFrame) -> bool:
+    """True when ``xxhash64`` gives every distinct customer and product a key
+    of its own, so 64-bit keys can stand in for the id texts exactly."""
+    row = lines.agg(
+        F.count_distinct("customer_id").alias("c"),
+        F.count_distinct(F.xxhash64("customer_id")).alias("ch"),
+        F.count_distinct("product_id").alias("p"),
+        F.count_distinct(F.xxhash64("product_id")).alias("ph"),
+    ).first()
+    return row["c"] == row["ch"] and row["p"] == row["ph"]
+
+
+def _reach_partitions(spark) -> int:
+    """Partitions for the per-customer reach: several per core, so that each
+    task's hash table of (customer, product) sums stays small."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, 4 * spark.sparkContext.defaultParallelism)
+
+
+def _summed_reach(lines: DataFrame, pairs: DataFrame, c: str, p: str, broadcast_limit: int):
+    """Sum pair counts over each customer's distinct products and drop the
+    products the customer bought.  ``lines`` has columns (c, p); ``pairs``
+    has (p, other, score).  Returns (c, p, score) and whether the pair table
+    was broadcast (then the result is partitioned by ``c``)."""
+    pairs = cut_lineage(pairs)
+    small = pairs.count() <= broadcast_limit
+    if small:
+        bought = lines.repartition(_reach_partitions(lines.sparkSession), c).dropDuplicates()
+        pairs = F.broadcast(pairs)
+    else:
+        bought = lines.distinct()
+    reach = bought.join(pairs, p).select(c, F.col("other").alias(p), "score")
+    summed = reach.groupBy(c, p).agg(F.sum("score").cast("long").alias("score"))
+    kept = summed.join(bought, [c, p], "left_anti").where(F.col("score") > 0)
+    return kept, small
+
+
+def candidate_scores(
+    tx: DataFrame,
+    cooc: DataFrame | None = None,
+    broadcast_limit: int = BROADCAST_PAIR_LIMIT,
+    hash_keys: bool = True,
+) -> DataFrame:
     """Score every product a customer never bought by its summed
     co-occurrence with the distinct products the customer did buy.
 
-    Pairs are summed before the anti join, which then only removes bought
-    products from the already-reduced candidate table.
+    This is a sparse product of the customer-product and product-product
+    tables, and its cost is the reach: every bought product times its number
+    of partners.  To keep that cheap:
+
+    * ids become 64-bit hash keys when a check proves the hashes unique (else
+      the texts are used), and the texts are joined back onto the result;
+    * the pair table is materialised once and counted; when it holds at most
+      ``broadcast_limit`` pairs it is broadcast while the bought products stay
+      partitioned by customer, so each customer's reach is summed inside one
+      task without shuffling the reach rows, and no customer costs more than
+      one pass over the pair table however many products they bought;
+    * beyond the limit both sides are shuffled on the product, and adaptive
+      execution splits the partition of a very popular product.
     """
-    bought = customer_products(tx)
-    cooc = product_cooccurrence(tx) if cooc is None else cooc
-    reach = bought.join(cooc.select("product_id", "other_id", "score"), "product_id").select(
-        "customer_id", F.col("other_id").alias("product_id"), "score"
+    pairs = pair_counts(tx) if cooc is None else cooc.select("product_id", "other_id", "score")
+    lines = tx.select("customer_id", "product_id")
+    if not (hash_keys and _hashes_unique(lines)):
+        kept, _ = _summed_reach(
+            lines, pairs.withColumnRenamed("other_id", "other"), "customer_id", "product_id", broadcast_limit
+        )
+        return kept
+    ck, pk = F.xxhash64("customer_id"), F.xxhash64("product_id")
+    keyed_pairs = pairs.select(pk.alias("pk"), F.xxhash64("other_id").alias("other"), "score")
+    kept, small = _summed_reach(
+        lines.select(ck.alias("ck"), pk.alias("pk")), keyed_pairs, "ck", "pk", broadcast_limit
     )
-    summed = reach.groupBy("customer_id", "product_id").agg(F.sum("score").cast("long").alias("score"))
-    return summed.join(bought, ["customer_id", "product_id"], "left_anti").where(F.col("score") > 0)
+    customers = lines.select(ck.alias("ck"), "customer_id")
+    if small:
+        customers = customers.repartition(_reach_partitions(tx.sparkSession), "ck")
+    customers = customers.dropDuplicates(["ck"])
+    products = pairs.select(F.xxhash64("other_id").alias("pk"), F.col("other_id").alias("product_id")).distinct()
+    if small:
+        products = F.broadcast(products)
+    return kept.join(customers, "ck").join(products, "pk").select("customer_id", "product_id", "score")
 
 
 def product_recommendations(cooc: DataFrame, n: int = 5, group_cols: Sequence[str] = ()) -> DataFrame:
