@@ -109,3 +109,28 @@ def test_association_rules_match_frequent_sets(spark, data_root, folder):
     assert set(got) == set(want)
     for key, values in want.items():
         assert all(math.isclose(a, b, rel_tol=1e-9) for a, b in zip(got[key], values)), key
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_segment_labels_match_brute_force(spark, data_root, folder):
+    tables = _tables(data_root, folder)
+    cols, rows = duck_rows(segments.MINMAX_FEATURES_SQL, tables)
+    ids = [r[cols.index("customer_id")] for r in rows]
+    clusters = _lloyd(ids, np.array([[float(r[cols.index(f)]) for f in segments.FEATURES] for r in rows]))
+    fcols, frows = duck_rows(segments.CUSTOMER_FEATURES_SQL, tables)
+    members: dict[int, list[tuple[float, float]]] = {}
+    for r in frows:
+        cid = clusters[r[fcols.index("customer_id")]]
+        members.setdefault(cid, []).append((float(r[fcols.index("total_volume")]), float(r[fcols.index("category_diversity")])))
+    want = {}
+    for cid, vals in members.items():
+        volume = np.array([v for v, _ in vals])
+        diversity = np.mean([d for _, d in vals])
+        if diversity >= 2 and volume.mean() >= np.percentile(volume, 66):
+            want[cid] = "high_value"
+        elif diversity >= 2:
+            want[cid] = "cross_sell"
+        else:
+            want[cid] = "occasional"
+    got = {r["cluster"]: r["interpretation"] for r in jobs.segment_labels(spark, os.path.join(data_root, folder)).collect()}
+    assert got == want
