@@ -63,7 +63,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return a frame
     that reads it back, so later rounds do not recompute or re-plan it.
 
-    Falls back to a replicated disk-backed persist when no checkpoint folder is
+    Falls back to a memory-and-disk persist when no checkpoint folder is
     configured; a lost executor then recomputes from lineage instead.
     """
     spark = df.sparkSession
