@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.operators.cleaning import CLEAN_TRANSACTIONS_SQL
+from basketlens.operators.skew import salted_join
 
 
 def baskets(tx: DataFrame, item_col: str = "product_id") -> DataFrame:
@@ -36,12 +37,13 @@ def product_cooccurrence(tx: DataFrame, group_cols: Sequence[str] = ()) -> DataF
     """For each ordered pair of different products, the number of baskets
     holding both and the smallest shared basket id.  Counted within each
     group when ``group_cols`` is given (a basket split over two groups counts
-    in each)."""
+    in each).  The basket self-join is salted, so one very large basket is
+    paired over several tasks instead of one."""
     items = basket_items(tx, group_cols)
     a = items.select(*group_cols, "transaction_id", F.col("product_id"))
     b = items.select(*group_cols, "transaction_id", F.col("product_id").alias("other_id"))
     return (
-        a.join(b, [*group_cols, "transaction_id"])
+        salted_join(a, b, [*group_cols, "transaction_id"], "product_id")
         .where(F.col("product_id") != F.col("other_id"))
         .groupBy(*group_cols, "product_id", "other_id")
         .agg(
@@ -53,12 +55,15 @@ def product_cooccurrence(tx: DataFrame, group_cols: Sequence[str] = ()) -> DataF
 
 def pair_counts(tx: DataFrame) -> DataFrame:
     """For each ordered pair of different products, the number of baskets
-    holding both (``product_cooccurrence`` without the tie-break column)."""
+    holding both (``product_cooccurrence`` without the tie-break column).
+
+    The basket self-join is salted, so one very large basket is paired over
+    several tasks instead of one."""
     items = basket_items(tx)
     a = items.select("transaction_id", "product_id")
     b = items.select("transaction_id", F.col("product_id").alias("other_id"))
     return (
-        a.join(b, "transaction_id")
+        salted_join(a, b, "transaction_id", "product_id")
         .where(F.col("product_id") != F.col("other_id"))
         .groupBy("product_id", "other_id")
         .agg(F.count(F.lit(1)).alias("score"))

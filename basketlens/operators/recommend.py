@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from basketlens.io import cut_lineage
 from basketlens.operators.baskets import PRODUCT_COOCCURRENCE_SQL, pair_counts, product_cooccurrence
 from basketlens.operators.cleaning import CLEAN_TRANSACTIONS_SQL
+from basketlens.operators.skew import salted_join, spread_partitions
 
 ITEM_TYPE = "array<struct<label:string,score:bigint>>"
 
@@ -46,43 +47,6 @@ def _hashes_unique(lines: DataFrame) -> bool:
     return row["c"] == row["ch"] and row["p"] == row["ph"]
 
 
-def _reach_partitions(spark) -> int:
-    """Partitions for the per-customer reach: several per core, so that each
-    task's hash table of (customer, product) sums stays small."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, 4 * spark.sparkContext.defaultParallelism)
-
-
-def _salted_product_join(bought: DataFrame, pairs: DataFrame, c: str, p: str, partitions: int | None = None):
-    """Join each bought (c, p) row with the partner rows of its product while
-    both sides are shuffled on the product.
-
-    A product bought by a large share of customers would put all of its rows
-    in one task.  A product is hot when it has more buyers than an even share
-    of one partition (``rows / partitions``), so there can be no more hot
-    products than partitions, and that small list is broadcast.  A hot
-    product's buyers are spread over ``ceil(buyers / share)`` salts picked by
-    a hash of the customer (stable when a lost task is recomputed), and its
-    partner rows are repeated once per salt.  Other products keep salt 0.
-    """
-    n = partitions or _reach_partitions(bought.sparkSession)
-    buyers = bought.groupBy(p).agg(F.count(F.lit(1)).alias("buyers"))
-    total = buyers.agg(F.sum("buyers").alias("rows")).first()["rows"] or 0
-    share = max(1, -(-total // n))
-    hot = buyers.where(F.col("buyers") > share).select(
-        p, F.least(F.ceil(F.col("buyers") / F.lit(share)), F.lit(n)).cast("int").alias("salts")
-    )
-    hot = F.broadcast(hot)
-    salts = F.coalesce(F.col("salts"), F.lit(1))
-    left = bought.join(hot, p, "left").withColumn("salt", F.pmod(F.xxhash64(c), salts).cast("int")).drop("salts")
-    right = (
-        pairs.join(hot, p, "left")
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        .drop("salts")
-    )
-    return left.join(right, [p, "salt"]).drop("salt")
-
-
 def _summed_reach(lines: DataFrame, pairs: DataFrame, c: str, p: str, broadcast_limit: int):
     """Sum pair counts over each customer's distinct products and drop the
     products the customer bought.  ``lines`` has columns (c, p); ``pairs``
@@ -91,11 +55,11 @@ def _summed_reach(lines: DataFrame, pairs: DataFrame, c: str, p: str, broadcast_
     pairs = cut_lineage(pairs)
     small = pairs.count() <= broadcast_limit
     if small:
-        bought = lines.repartition(_reach_partitions(lines.sparkSession), c).dropDuplicates()
+        bought = lines.repartition(spread_partitions(lines.sparkSession), c).dropDuplicates()
         reach = bought.join(F.broadcast(pairs), p)
     else:
         bought = lines.distinct()
-        reach = _salted_product_join(bought, pairs, c, p)
+        reach = salted_join(bought, pairs, p, c)
     reach = reach.select(c, F.col("other").alias(p), "score")
     summed = reach.groupBy(c, p).agg(F.sum("score").cast("long").alias("score"))
     kept = summed.join(bought, [c, p], "left_anti").where(F.col("score") > 0)
@@ -124,7 +88,7 @@ def candidate_scores(
       one pass over the pair table however many products they bought;
     * beyond the limit both sides are shuffled on the product, and products
       with more buyers than one partition's share are salted over several
-      tasks (see ``_salted_product_join``).
+      tasks (see ``skew.salted_join``).
     """
     pairs = pair_counts(tx) if cooc is None else cooc.select("product_id", "other_id", "score")
     lines = tx.select("customer_id", "product_id")
@@ -140,7 +104,7 @@ def candidate_scores(
     )
     customers = lines.select(ck.alias("ck"), "customer_id")
     if small:
-        customers = customers.repartition(_reach_partitions(tx.sparkSession), "ck")
+        customers = customers.repartition(spread_partitions(tx.sparkSession), "ck")
     customers = customers.dropDuplicates(["ck"])
     products = pairs.select(F.xxhash64("other_id").alias("pk"), F.col("other_id").alias("product_id")).distinct()
     if small:

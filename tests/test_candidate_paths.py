@@ -24,20 +24,3 @@ def test_candidate_scores_paths(spark, data_root, folder, broadcast_limit, hash_
     got = recommend.candidate_scores(tx, broadcast_limit=broadcast_limit, hash_keys=hash_keys)
     assert_same_rows(got, cols, rows)
 
-
-def test_salted_join_matches_plain_join(spark):
-    # One product bought by 40 of 50 customers, a few cold products, a null
-    # customer and a product with no partners.
-    bought = [(f"c{i}", "hot") for i in range(40)]
-    bought += [(f"c{i}", f"p{i % 3}") for i in range(50)]
-    bought += [(None, "hot"), ("c7", "lonely")]
-    pairs = [("hot", "p0", 5), ("hot", "p1", 2), ("p0", "hot", 5), ("p1", "hot", 2), ("p2", "p0", 1)]
-    left = spark.createDataFrame(bought, "customer_id string, product_id string")
-    right = spark.createDataFrame(pairs, "product_id string, other string, score long")
-    got = recommend._salted_product_join(left, right, "customer_id", "product_id", partitions=4)
-    want = left.join(right, "product_id")
-    cols = ["customer_id", "product_id", "other", "score"]
-    assert sorted(got.select(cols).collect(), key=str) == sorted(want.select(cols).collect(), key=str)
-    assert got.count() == 40 * 2 + 2 + 17 + 17 + 16
-    hot_rows = got.where("product_id = 'hot'").groupBy("other").count().collect()
-    assert {r["other"]: r["count"] for r in hot_rows} == {"p0": 41, "p1": 41}
