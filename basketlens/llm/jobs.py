@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.io import read_table
-from basketlens.llm import bpe, decontaminate, line_dedup, token_count
+from basketlens.llm import ann_forest, bpe, decontaminate, line_dedup, token_count, toxicity
 
 CONTEXT_TOKENS = 2048
+TOXIC_FROM = 0.3
 
 
 def _tokenizer(name: str) -> str:
@@ -67,3 +68,19 @@ def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "n_tokens",
         (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
     )
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every document, with a model that never saw the held-out labels."""
+    docs, labels = _documents(spark, base_dir), read_table(spark, base_dir, "labels")
+    model = toxicity.fit(docs, labels.where(~toxicity.held_out("doc_id")))
+    return toxicity.score(docs, model).select(
+        "doc_id", toxicity.held_out("doc_id").alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Find the ten nearest vectors of every hundredth one among all."""
+    vectors = read_table(spark, base_dir, "embeddings").select("vec_id", "embedding")
+    return ann_forest.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0))
