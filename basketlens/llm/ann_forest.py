@@ -26,8 +26,10 @@ TREES = 12
 #: Vectors the trees are built from; more rows only fill their leaves.
 SAMPLE = 50_000
 LEAF = 64
-#: Share of the sample, or at least so many of it, that a query looks through.
-LOOK_SHARE, LOOK_LEAST = 0.04, 2_000
+#: How much of the sample a query looks through, as a share or at least so many,
+#: counting a vector once for each tree that leads to it.  Half finds 95% of the
+#: neighbours of evenly spread vectors; clustered ones need far less.
+LOOK_SHARE, LOOK_LEAST = 0.5, 5_000
 BLOCK = 512
 
 
@@ -89,7 +91,8 @@ def _plane(vectors: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray
 
 
 def probe(trees: list[Tree], query: np.ndarray, enough: int) -> list[tuple[int, int]]:
-    """The ``(tree, leaf)`` pairs to search for one query, nearest first."""
+    """The ``(tree, leaf)`` pairs to search for one query, nearest first: those
+    whose planes add up to the least squared distance on the wrong side."""
     queue = [(0.0, t, 0 if len(tree.shift) else -1) for t, tree in enumerate(trees)]
     margins = [tree.normal @ query - tree.shift for tree in trees]
     found, seen = [], 0
@@ -99,7 +102,7 @@ def probe(trees: list[Tree], query: np.ndarray, enough: int) -> list[tuple[int,
         while node >= 0:
             margin = margins[t][node]
             near, far = (tree.right, tree.left) if margin > 0 else (tree.left, tree.right)
-            heapq.heappush(queue, (max(away, abs(margin)), t, int(far[node])))
+            heapq.heappush(queue, (away + margin * margin, t, int(far[node])))
             node = int(near[node])
         found.append((t, -node - 1))
         seen += int(tree.sizes[-node - 1])
@@ -142,7 +145,7 @@ def nearest(
         return spark.createDataFrame([], f"query_id long, rank int, {id_col} long, score double")
     sample = np.stack(sample)
     forest = [build_tree(sample, np.random.default_rng([seed, t])) for t in range(trees)]
-    enough = int(max(LOOK_LEAST, LOOK_SHARE * len(sample))) * trees // 2
+    enough = int(max(LOOK_LEAST, LOOK_SHARE * len(sample)))
     sent = spark.sparkContext.broadcast(forest)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

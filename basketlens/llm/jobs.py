@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.io import read_table
-from basketlens.llm import ann_forest, bpe, decontaminate, line_dedup, token_count, toxicity
+from basketlens.llm import ann_forest, bpe, decontaminate, jaccard_join, line_dedup, token_count, toxicity
 
 CONTEXT_TOKENS = 2048
 TOXIC_FROM = 0.3
@@ -84,3 +84,8 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Find the ten nearest vectors of every hundredth one among all."""
     vectors = read_table(spark, base_dir, "embeddings").select("vec_id", "embedding")
     return ann_forest.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group the documents that share 85% of their four-word shingles."""
+    return jaccard_join.similar_groups(_documents(spark, base_dir), words=4, percent=85)
