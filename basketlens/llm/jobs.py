@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.io import read_table
-from basketlens.llm import ann_forest, bpe, decontaminate, jaccard_join, line_dedup, token_count, toxicity
+from basketlens.llm import ann_forest, backoff_lm, bpe, decontaminate, jaccard_join, line_dedup, suffix_dedup, token_count, toxicity
 
 CONTEXT_TOKENS = 2048
 TOXIC_FROM = 0.3
@@ -89,3 +89,15 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Group the documents that share 85% of their four-word shingles."""
     return jaccard_join.similar_groups(_documents(spark, base_dir), words=4, percent=85)
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Remove all passages of 400 bytes that occur more than once."""
+    return suffix_dedup.drop_repeated_passages(_documents(spark, base_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every document by how well the rest of the corpus foretells it."""
+    return backoff_lm.score(_documents(spark, base_dir))
