@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketlens.io import cut_lineage
 from basketlens.llm.wordscan import mix, text_bytes
 
 PASSAGE = 400
@@ -131,7 +130,7 @@ def _shards(groups: Iterator[tuple[int, list]]) -> Iterator[list[list]]:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc``, ``begin``, ``end``: bytes of ``docs`` (``doc``, ``text``) that
     lie in repeated passages.  Spans of a document may overlap."""
-    rows = cut_lineage(_anchor_rows(docs.where("doc is not null")))
+    rows = _anchor_rows(docs)
     shared = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     wanted = rows.join(shared, "key").groupBy("doc").agg(F.collect_list(F.struct("key", "first", "last")).alias("anchors"))
 
@@ -179,6 +178,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     repeat an id and its text are copies of each other.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
+    without_id, docs = docs.where("doc is null"), docs.where("doc is not null")  # both joins below then share one shuffle of the texts
     spans = repeated_spans(docs).distinct().groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans"))
     schema = T.StructType([T.StructField(id_col, T.LongType()), *(T.StructField(n, T.LongType()) for n in ("n_bytes", "n_removed", "n_spans")), T.StructField("kept", T.BinaryType())])
 
@@ -197,4 +197,5 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
             columns = [pa.array(c, t) for c, t in zip(zip(*out) if out else ((),) * 4, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
             yield pa.RecordBatch.from_arrays([batch.column("doc"), *columns], names=schema.names)
 
-    return docs.join(spans, "doc", "left").select("doc", "text", "spans").mapInArrow(run, schema)
+    joined = docs.join(spans, "doc", "left").select("doc", "text", "spans")
+    return joined.union(without_id.withColumn("spans", F.lit(None))).mapInArrow(run, schema)
