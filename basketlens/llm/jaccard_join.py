@@ -8,7 +8,9 @@ region, and every document is copied to the regions of its own first shingles.
 The order puts shingles last that many documents hold, which keeps regions
 small.
 
-Within a region the join recurs: further pivots split it into Voronoi cells,
+Documents of a region first compare coarse sketches of their sets, whose
+distance is never more than the true one, and only those with a possible partner
+of about their size bring their texts.  There the join recurs: further pivots split it into Voronoi cells,
 documents near a border are copied into both cells, and cells that are small or
 cannot be split are compared outright.  Links between different texts are never
 missed.  Documents with equal shingle sets are joined first and stand for one,
@@ -37,7 +39,9 @@ PERCENT = 80
 COMMON_SHARE, COMMON_LEAST, MAX_COMMON = 0.001, 3, 1 << 17
 #: Documents of a region that meet in one task; larger regions are cut into
 #: blocks of this size, and every two blocks meet.
-BLOCK = 2_000
+BLOCK = 4_000
+#: Shingles for each counter of a sketch, about.
+SKETCH_SHINGLES = 8
 #: Regions of this size are compared outright; larger ones try ``PIVOTS`` cells.
 SMALL, PIVOTS = 200, 8
 
@@ -77,9 +81,16 @@ def _common_shingles(docs: DataFrame, words: int) -> np.ndarray:
     return top["shingle"].to_numpy(np.int64).view(np.uint64)[::-1]
 
 
+def _sketch(own: np.ndarray) -> bytes:
+    """How many shingles fall into each of a power of two of cells."""
+    cells = 1 << max(0, int(len(own) // SKETCH_SHINGLES).bit_length())
+    counts = np.bincount((own & np.uint64(cells - 1)).astype(np.int64), minlength=cells)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
 def _first_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc``, set size, a digest of the whole set, and the first shingles, of
-    which two documents within the distance share at least one."""
+    """``doc``, set size, a digest and a sketch of the whole set, and the first
+    shingles, of which two documents within the distance share at least one."""
     common = _common_shingles(docs, words)
     order = np.argsort(common)
     sent = docs.sparkSession.sparkContext.broadcast((common[order], order))
@@ -87,22 +98,23 @@ def _first_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, place = sent.value
         for batch in batches:
-            sizes, digests, firsts = [], [], []
+            sizes, digests, sketches, firsts = [], [], [], []
             for own in shingle_sets(batch.column("text"), words):
                 n = len(own)
                 sizes.append(n)
                 digests.append(blake2b(own.tobytes(), digest_size=16).digest())
+                sketches.append(_sketch(own))
                 if len(known) and n:
                     at = np.minimum(np.searchsorted(known, own), len(known) - 1)
                     usual = known[at] == own
                     own = np.concatenate([own[~usual], own[usual][np.argsort(place[at[usual]])]])
                 firsts.append(own[: n - -(-percent * n // 100) + 1].view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(firsts, pa.list_(pa.int64()))],
-                names=["doc", "size", "digest", "first"],
+                [batch.column("doc"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(sketches, pa.binary()), pa.array(firsts, pa.list_(pa.int64()))],
+                names=["doc", "size", "digest", "sketch", "first"],
             )
 
-    return docs.mapInArrow(run, "doc long, size long, digest binary, first array<long>")
+    return docs.mapInArrow(run, "doc long, size long, digest binary, sketch binary, first array<long>")
 
 
 def _overlaps(sets: list[np.ndarray], pivots: list[int] | None = None) -> np.ndarray:
@@ -117,8 +129,8 @@ def _overlaps(sets: list[np.ndarray], pivots: list[int] | None = None) -> np.nda
     column, owner = (np.cumsum(shared) - 1)[column[keep]], owner[keep]
     chosen = np.arange(len(sets)) if pivots is None else np.asarray(pivots)
     total = np.zeros((len(sets), len(chosen)), np.float32)
-    step = max(1, 16_000_000 // len(sets))
-    for a in range(0, int(shared.sum()), step):
+    step = min(max(1, 16_000_000 // len(sets)), int(shared.sum()))
+    for a in range(0, int(shared.sum()), max(1, step)):
         b0, b1 = np.searchsorted(column, [a, a + step])
         holds = np.zeros((len(sets), step), np.float32)
         holds[owner[b0:b1], column[b0:b1] - a] = 1
@@ -128,6 +140,22 @@ def _overlaps(sets: list[np.ndarray], pivots: list[int] | None = None) -> np.nda
     return total.astype(np.int64)
 
 
+def _possible(sizes: np.ndarray, bands: np.ndarray, sketches: list[bytes], band: int, percent: int) -> np.ndarray:
+    """Which sets may have a partner in their region, by size and sketch.  Pairs
+    whose larger set is of another band are left to that band's region."""
+    if any(255 in s for s in sketches):  # a full counter may have missed some
+        return np.ones(len(sizes), bool)
+    cells = min(map(len, sketches))
+    counts = np.stack([np.frombuffer(s, np.uint8).reshape(-1, cells).sum(axis=0, dtype=np.int32) for s in sketches])
+    found = np.zeros(len(sizes), bool)
+    for i in range(len(sizes) - 1):
+        most = np.minimum(counts[i], counts[i + 1 :]).sum(axis=1)
+        near = (100 * most >= percent * (sizes[i] + sizes[i + 1 :] - most)) & (np.maximum(bands[i], bands[i + 1 :]) == band)
+        found[i] |= near.any()
+        found[i + 1 :] |= near
+    return found
+
+
 def region_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
     """All pairs of sets within the distance, by recursion into Voronoi cells.
 
@@ -186,13 +214,36 @@ def links(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> tuple[
     held = firsts.where("size > 0").join(same.select(F.col("same").alias("doc")), "doc", "left_semi")
     held = held.select("doc", F.explode("first").alias("shingle"))
     pivots = held.groupBy("shingle").agg(F.min("doc").alias("pivot"), F.max("doc").alias("last")).where("pivot != last")
-    members = cut_lineage(held.join(pivots.select("shingle", "pivot"), "shingle").select("pivot", "doc").distinct())
-    blocks = members.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    members = held.join(pivots.select("shingle", "pivot"), "shingle").select("pivot", "doc").distinct()
+
+    # Partners differ in size by the distance at most: one band of sizes, or two neighbouring ones.
+    band = F.floor(F.log("size") / np.log(100 / percent) + 1e-9).cast("int")
+    sized = firsts.select("doc", "size", "sketch", band.alias("own_band")).dropDuplicates(["doc"])
+    members = members.join(sized, "doc").withColumn("band", F.explode(F.array(F.col("own_band"), F.col("own_band") + 1)))
+    members = cut_lineage(members)
+    blocks = members.groupBy("pivot", "band").agg(F.count("*").alias("n")).where("n > 1")
+    blocks = blocks.select("pivot", "band", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    members = members.join(blocks, "pivot").select("pivot", "doc", own.alias("own"), other.alias("other"))
-    members = members.select("pivot", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc")
-    regions = members.join(docs, "doc").repartition("pivot", "i", "j").sortWithinPartitions("pivot", "i", "j")
+    members = members.join(blocks, ["pivot", "band"]).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    members = members.withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
+    region = ["pivot", "band", "i", "j"]
+    members = members.select(*region, "doc", "size", "own_band", "sketch").repartition(*region).sortWithinPartitions(*region)
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for key, group in groupby(rows, key=lambda r: r[:4]):
+            _, _, _, _, ids, sizes, bands, sketches = zip(*group)
+            if len(ids) > 1:
+                kept = _possible(np.array(sizes), np.array(bands), sketches, key[1], percent)
+                if kept.any():
+                    ids = np.array(ids)[kept]
+                    yield pa.RecordBatch.from_arrays(
+                        [*(pa.array(np.full(len(ids), k), t) for k, t in zip(key, (pa.int64(), pa.int32(), pa.int32(), pa.int32()))), pa.array(ids)],
+                        names=[*region, "doc"],
+                    )
+
+    sifted = members.mapInArrow(sift, "pivot long, band int, i int, j int, doc long")
+    regions = sifted.join(docs, "doc").select(*region, "doc", "text").repartition(*region).sortWithinPartitions(*region)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, region in groupby(_region_rows(batches, words), key=lambda r: r[0]):
@@ -202,12 +253,12 @@ def links(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> tuple[
                 pairs = [pa.array([ids[p[side]] for p in found], pa.int64()) for side in (0, 1)]
                 yield pa.RecordBatch.from_arrays(pairs, names=["a", "b"])
 
-    return classes, regions.select("pivot", "i", "j", "doc", "text").mapInArrow(run, "a long, b long")
+    return classes, regions.mapInArrow(run, "a long, b long")
 
 
 def _region_rows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple]:
     for batch in batches:
-        keys = zip(*(batch.column(c).to_pylist() for c in ("pivot", "i", "j")))
+        keys = zip(*(batch.column(c).to_pylist() for c in ("pivot", "band", "i", "j")))
         yield from zip(keys, batch.column("doc").to_pylist(), shingle_sets(batch.column("text"), words))
 
 
