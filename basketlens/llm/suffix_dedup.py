@@ -198,4 +198,4 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
             yield pa.RecordBatch.from_arrays([batch.column("doc"), *columns], names=schema.names)
 
     joined = docs.join(spans, "doc", "left").select("doc", "text", "spans")
-    return joined.union(without_id.withColumn("spans", F.lit(None))).mapInArrow(run, schema)
+    return joined.mapInArrow(run, schema).union(without_id.withColumn("spans", F.lit(None)).mapInArrow(run, schema))
