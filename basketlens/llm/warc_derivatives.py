@@ -81,7 +81,7 @@ def plain_body(headers: dict[str, str], body: bytes) -> bytes:
 def page_text(page: str) -> str:
     """The visible text of an HTML page: one line for each block, white space
     within it folded."""
-    page = _TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page)))
+    page = _TAG.sub("", _BREAK.sub("\n", " ".join(_HIDDEN.sub(" ", page).split())))
     lines = (" ".join(line.split()) for line in html.unescape(page).split("\n"))
     return "\n".join(line for line in lines if line)
 
