@@ -71,29 +71,12 @@ def parse_datetime(c: str | Column) -> Column:
     """Parse raw purchase-time text into a zone-less timestamp, else null.
 
     The text is trimmed of outer spaces and must match ``DATETIME_PATTERN`` and
-    name a real calendar date and clock time.  The value is assembled from its
-    parts with ``try_make_timestamp_ntz``, so no session time zone is involved
-    and impossible dates such as 2025-02-30 give null.
+    name a real calendar date and clock time.  The cast alone would take more
+    layouts; the target has no zone, so the session's does not matter.
     """
     c = to_col(c)
     t = F.trim(c)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, DATETIME_PATTERN, i)
-
-    def time_or_zero(i: int) -> Column:
-        return F.when(part(i) == "", F.lit(0)).otherwise(part(i).cast("int"))
-
-    ts = F.try_make_timestamp_ntz(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        time_or_zero(4),
-        time_or_zero(5),
-        time_or_zero(6).cast("decimal(16,6)"),
-    )
-    ok = ~is_missing(c) & t.rlike(DATETIME_PATTERN)
-    return F.when(ok, ts)
+    return F.when(~is_missing(c) & t.rlike(DATETIME_PATTERN), t.try_cast("timestamp_ntz"))
 
 
 def parse_quantity(c: str | Column) -> Column:

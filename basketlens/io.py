@@ -59,6 +59,12 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base}/basketlens-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``new_work_dir`` named earlier in the same run."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return a frame
     that reads it back, so later rounds do not recompute or re-plan it.

@@ -18,6 +18,7 @@ from basketlens.operators import cleaning as C
 from basketlens.operators import metrics as M
 from basketlens.operators import recommend as R
 from basketlens.operators import segments as S
+from basketlens.operators import stores
 from basketlens.plans import report as P
 from basketlens.plans import upload as U
 from basketlens.sources import files as FS
@@ -306,3 +307,21 @@ def report_document(spark, base):
 
 def json_sink(spark, base):
     return FS.json_round_trip(raw_lines(spark, base), new_work_dir(spark, "json-sink"))
+
+
+# --- stores and categories ----------------------------------------------------
+
+def store_kpis(spark, base):
+    return stores.store_kpis(clean_lines(spark, base))
+
+
+def store_rush_hours(spark, base):
+    return stores.store_rush_hours(clean_lines(spark, base))
+
+
+def returns_report(spark, base):
+    return stores.returns_report(clean_lines(spark, base))
+
+
+def category_cooccurrence(spark, base):
+    return B.category_cooccurrence(clean_lines(spark, base))

@@ -53,6 +53,19 @@ def product_cooccurrence(tx: DataFrame, group_cols: Sequence[str] = ()) -> DataF
     )
 
 
+def category_cooccurrence(tx: DataFrame) -> DataFrame:
+    """For each ordered pair of different categories, the number of baskets
+    holding both and the smallest shared basket id."""
+    items = tx.select("transaction_id", "category").distinct()
+    other = items.withColumnRenamed("category", "other_category")
+    return (
+        salted_join(items, other, ["transaction_id"], "category")
+        .where(F.col("category") != F.col("other_category"))
+        .groupBy("category", "other_category")
+        .agg(F.count(F.lit(1)).alias("score"), F.min("transaction_id").alias("first_transaction_id"))
+    )
+
+
 def pair_counts(tx: DataFrame) -> DataFrame:
     """For each ordered pair of different products, the number of baskets
     holding both (``product_cooccurrence`` without the tie-break column).
@@ -77,32 +90,34 @@ def _fp_growth(tx: DataFrame, min_support: float, min_confidence: float, item_co
     return FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(data)
 
 
+def itemsets_and_rules(
+    tx: DataFrame, min_support: float = 0.02, min_confidence: float = 0.1, item_col: str = "product_id"
+) -> tuple[DataFrame, DataFrame]:
+    """Frequent item sets and the association rules among them, mined once with
+    Spark's parallel FP-Growth."""
+    model = _fp_growth(tx, min_support, min_confidence, item_col)
+    sets = model.freqItemsets.select(F.sort_array("items").alias("items"), F.col("freq").cast("long").alias("freq"))
+    rules = model.associationRules.select(
+        F.sort_array("antecedent").alias("antecedent"),
+        "consequent",
+        *(F.col(c).cast("double").alias(c) for c in ("confidence", "lift", "support")),
+    )
+    return sets, rules
+
+
 def frequent_itemsets(tx: DataFrame, min_support: float = 0.02, item_col: str = "product_id") -> DataFrame:
     """Item sets found in at least ``min_support`` of the multi-item baskets
-    (single-item baskets are outside every count), with their basket count.
-
-    Mined with Spark's parallel FP-Growth; ``items`` is sorted.
-    """
-    model = _fp_growth(tx, min_support, 0.0, item_col)
-    return model.freqItemsets.select(F.sort_array("items").alias("items"), F.col("freq").cast("long").alias("freq"))
+    (single-item baskets are outside every count), with their basket count;
+    ``items`` is sorted."""
+    return itemsets_and_rules(tx, min_support, item_col=item_col)[0]
 
 
 def association_rules(
-    tx: DataFrame,
-    min_support: float = 0.02,
-    min_confidence: float = 0.1,
-    item_col: str = "product_id",
+    tx: DataFrame, min_support: float = 0.02, min_confidence: float = 0.1, item_col: str = "product_id"
 ) -> DataFrame:
     """Single-consequent rules from the frequent itemsets with confidence of
     at least ``min_confidence``, with lift and support."""
-    model = _fp_growth(tx, min_support, min_confidence, item_col)
-    return model.associationRules.select(
-        F.sort_array("antecedent").alias("antecedent"),
-        F.col("consequent"),
-        F.col("confidence").cast("double").alias("confidence"),
-        F.col("lift").cast("double").alias("lift"),
-        F.col("support").cast("double").alias("support"),
-    )
+    return itemsets_and_rules(tx, min_support, min_confidence, item_col)[1]
 
 
 # --- reference SQL ------------------------------------------------------------
@@ -125,3 +140,10 @@ SELECT a.product_id, b.product_id AS other_id, count(*) AS score,
 FROM items a JOIN items b ON a.transaction_id = b.transaction_id AND a.product_id <> b.product_id
 GROUP BY a.product_id, b.product_id
 """
+
+CATEGORY_COOCCURRENCE_SQL = f"""
+WITH items AS (SELECT DISTINCT transaction_id, category FROM ({CLEAN_TRANSACTIONS_SQL}))
+SELECT a.category, b.category AS other_category, count(*) AS score, min(a.transaction_id) AS first_transaction_id
+FROM items a JOIN items b ON a.transaction_id = b.transaction_id AND a.category <> b.category
+GROUP BY a.category, b.category
+"""

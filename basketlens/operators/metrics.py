@@ -83,14 +83,11 @@ def daily_transactions(tx: DataFrame) -> DataFrame:
     )
 
 
-def daily_transactions_approx(tx: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct baskets per purchase day (HyperLogLog++)."""
-    return (
-        _day(tx)
-        .groupBy("day")
-        .agg(F.approx_count_distinct("transaction_id", rsd).alias("approx_transactions"))
-        .orderBy("day")
-    )
+def daily_transactions_approx(tx: DataFrame, log_registers: int = 12) -> DataFrame:
+    """Approximate distinct baskets per purchase day, from a sketch per day that
+    is exact for small counts and within about 2% beyond."""
+    baskets = F.hll_sketch_estimate(F.hll_sketch_agg("transaction_id", log_registers))
+    return _day(tx).groupBy("day").agg(baskets.alias("approx_transactions")).orderBy("day")
 
 
 def daily_units(tx: DataFrame) -> DataFrame:

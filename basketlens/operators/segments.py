@@ -42,13 +42,20 @@ def customer_features(tx: DataFrame, group_cols: Sequence[str] = ()) -> DataFram
     )
 
 
-def customer_features_approx(tx: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Customer features with HyperLogLog++ distinct counts; units exact."""
+def customer_features_approx(tx: DataFrame, log_registers: int = 12) -> DataFrame:
+    """Customer features with sketched distinct counts; units exact.
+
+    The sketches are exact for small counts, which most customers have, and
+    within about 2% beyond."""
+
+    def distinct(c: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(c, log_registers))
+
     return tx.groupBy("customer_id").agg(
-        F.approx_count_distinct("transaction_id", rsd).alias("frequency"),
-        F.approx_count_distinct("product_id", rsd).alias("distinct_products"),
+        distinct("transaction_id").alias("frequency"),
+        distinct("product_id").alias("distinct_products"),
         F.sum("quantity").cast("double").alias("total_volume"),
-        F.approx_count_distinct("category", rsd).alias("category_diversity"),
+        distinct("category").alias("category_diversity"),
     )
 
 
