@@ -23,11 +23,12 @@ from pyspark.sql import types as T
 
 SHORT_WORD = 200
 #: Words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 800_000
 NO_MERGE = 1 << 60
 
-#: The published split pattern of this family of vocabularies.
-WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: How these vocabularies split texts: words, contractions, numbers and signs,
+#: each with a space before it if there is one, and other white space.
+WORD = regex.compile(r" ?\p{L}+|'(?:[stmd]|re|ve|ll)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
 def byte_names() -> dict[int, str]:
@@ -69,12 +70,12 @@ class Codec:
         parts = [self.byte_id[b] for b in word.encode()]
         if len(parts) > SHORT_WORD:
             return tuple(self._merge_long(parts))
-        rank = self.merges.get
+        rank, merged = self.merges.get, self.merged
         ranks = [rank(pair, NO_MERGE) for pair in zip(parts, parts[1:])]
         while ranks and (lowest := min(ranks)) != NO_MERGE:
             i = ranks.index(lowest)
-            parts[i : i + 2] = [self.merged[lowest]]
-            del ranks[i]
+            parts[i] = merged[lowest]
+            del ranks[i], parts[i + 1]
             if i < len(ranks):
                 ranks[i] = rank((parts[i], parts[i + 1]), NO_MERGE)
             if i:

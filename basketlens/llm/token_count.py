@@ -1,6 +1,8 @@
 """Counting the tokens of texts of any length in bounded memory.
 
-Texts up to ``CHUNK`` characters are encoded whole.  A longer one is encoded
+White space ends every token, so texts up to ``CHUNK`` characters are counted
+from the pieces between spaces and line ends, and the counts of pieces seen
+before are remembered.  A longer text, which may hold no space at all, is encoded
 in overlapping chunks, and neighbouring chunks are spliced at a character where
 both begin a token and which is provably stable: white space stands before it
 and an ASCII letter or digit at it.  Unicode normalisation, special strings and
@@ -22,7 +24,10 @@ from pyspark.sql import types as T
 
 CHUNK = 32_768
 OVERLAP = 256
-BATCH = 256
+#: Pieces whose token counts a Python worker remembers before it starts afresh.
+REMEMBERED_PIECES = 600_000
+#: Texts that are looked up together.
+BATCH = 512
 _STABLE = regex.compile(r"(?<=[ \n])[A-Za-z0-9]")
 
 
@@ -37,6 +42,17 @@ def _tokenizer(path: str):
     return tokenizer
 
 
+def count_short(tokenizer, texts: list[str], known: dict[str, int]) -> list[int]:
+    """The number of tokens of each text, adding new pieces to ``known``."""
+    split = [text.replace("\n", " ").split(" ") for text in texts]
+    if new := [*set().union(*split).difference(known)]:
+        if len(known) + len(new) > REMEMBERED_PIECES:
+            known.clear()
+            new = [*set().union(*split)]
+        known.update(zip(new, map(len, tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+    return [sum(map(known.__getitem__, pieces)) for pieces in split]
+
+
 def _splice(left, left_from: int, right, right_from: int, overlap: str, overlap_from: int) -> int | None:
     """A character position within the overlap at which both chunks begin a
     token and nothing before it can matter, nearest its middle; else None."""
@@ -87,13 +103,13 @@ def count_tokens(docs: DataFrame, tokenizer: str, text_col: str = "text", count_
     schema = T.StructType([*kept.schema.fields, T.StructField(count_col, T.LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = _tokenizer(tokenizer)
+        own, known = _tokenizer(tokenizer), {}
         for batch in batches:
             counts = []
             for at in range(0, batch.num_rows, BATCH):
                 texts = [t or "" for t in batch.column(text_col).slice(at, BATCH).to_pylist()]
-                short = iter(own.encode_batch_fast([t for t in texts if len(t) <= CHUNK], add_special_tokens=False))
-                counts += [len(next(short)) if len(t) <= CHUNK else count_long(own, t) for t in texts]
+                short = iter(count_short(own, [t for t in texts if len(t) <= CHUNK], known))
+                counts += [next(short) if len(t) <= CHUNK else count_long(own, t) for t in texts]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(counts, pa.int64())], names=[*batch.schema.names, count_col])
 
     return kept.mapInArrow(run, schema)
