@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -39,7 +40,7 @@ def byte_names() -> dict[int, str]:
 
 
 class Codec:
-    """Encodes and decodes with one vocabulary file (``tokenizers`` JSON)."""
+    """Encodes with one vocabulary file (``tokenizers`` JSON)."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
@@ -57,12 +58,6 @@ class Codec:
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             self.merges[vocab[left], vocab[right]] = len(self.merged)
             self.merged.append(vocab[left + right])
-        value = {name: b for b, name in names.items()}
-        self.bytes_of = [b""] * (max([*vocab.values(), *self.special.values()]) + 1)
-        for token, i in vocab.items():
-            self.bytes_of[i] = bytes(value[c] for c in token) if all(c in value for c in token) else token.encode()
-        for token, i in self.special.items():
-            self.bytes_of[i] = token.encode()
         self.words = _Remembered(self.merge_word)
 
     def merge_word(self, word: str) -> tuple[int, ...]:
@@ -112,10 +107,6 @@ class Codec:
             for piece in self.split_special.split(text)
         )
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """The text of token ids; bytes that are not UTF-8 become U+FFFD."""
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
-
 
 class _Remembered(dict):
     """Ids by word, computed when a word is first asked for."""
@@ -136,6 +127,36 @@ def load_codec(path: str) -> Codec:
     return Codec(path)
 
 
+@lru_cache(maxsize=4)
+def token_bytes(path: str) -> pa.Array:
+    """The bytes that each token id of a vocabulary file stands for."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    vocab, value = spec["model"]["vocab"], {name: b for b, name in byte_names().items()}
+    special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+    found = [b""] * (max([*vocab.values(), *special.values()]) + 1)
+    for token, i in vocab.items():
+        found[i] = bytes(value[c] for c in token) if all(c in value for c in token) else token.encode()
+    for token, i in special.items():
+        found[i] = token.encode()
+    return pa.array(found, pa.large_binary())
+
+
+def decode_lists(lists: pa.ListArray, table: pa.Array) -> list[str]:
+    """The text of each list of token ids.
+
+    All ids of the batch are looked up at once; their bytes then lie one after
+    the other and are cut where the lists end.  Bytes that are not UTF-8 become
+    U+FFFD.
+    """
+    taken = table.take(lists.flatten())
+    ends = np.frombuffer(taken.buffers()[1], np.int64)[taken.offset :][: len(taken) + 1] if len(taken) else np.zeros(1, np.int64)
+    counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    cuts = ends[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])].tolist()
+    data = memoryview(taken.buffers()[2] or b"")
+    return [str(data[a:b], "utf-8", "replace") for a, b in zip(cuts, cuts[1:])]
+
+
 def encode(docs: DataFrame, vocabulary: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
     """Add ``ids_col`` with the token ids of every whole text.
 
@@ -171,9 +192,9 @@ def decode(tokens: DataFrame, vocabulary: str, ids_col: str = "token_ids", text_
     schema = T.StructType([*kept.schema.fields, T.StructField(text_col, T.StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = load_codec(vocabulary)
+        table = token_bytes(vocabulary)
         for batch in batches:
-            texts = pa.array([codec.decode(ids or ()) for ids in batch.column(ids_col).to_pylist()], pa.string())
+            texts = pa.array(decode_lists(batch.column(ids_col), table), pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, text_col])
 
     return kept.mapInArrow(run, schema)

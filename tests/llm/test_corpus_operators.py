@@ -70,6 +70,14 @@ def test_bpe_matches_the_public_tokenizer_and_round_trips(docs, texts, nothing):
     assert bpe.encode(nothing, path).count() == 0
 
 
+def test_decoding_marks_cut_characters_and_takes_null_ids(spark):
+    path = vocabulary("byte_bpe_50k.json")
+    first_byte = bpe.load_codec(path).byte_id["é".encode()[0]]
+    word = [*bpe.load_codec(path).encode("plain")]
+    rows = spark.createDataFrame([(1, [first_byte]), (2, None), (3, []), (4, word)], "doc_id long, token_ids array<int>").coalesce(1)
+    assert {r.doc_id: r.decoded for r in bpe.decode(rows, path).collect()} == {1: "\ufffd", 2: "", 3: "", 4: "plain"}
+
+
 def test_token_counts_splice_long_texts(docs, texts, nothing):
     path = vocabulary("word_bpe_49k.json")
     known = token_count._tokenizer(path)
