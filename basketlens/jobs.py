@@ -279,7 +279,7 @@ def product_recommendations(spark, base):
 
 
 def customer_recommendations(spark, base):
-    return R.customer_recommendations(R.candidate_scores(clean_lines(spark, base)))
+    return R.customer_recommendations(clean_lines(spark, base))
 
 
 def recommendation_lists(spark, base):

@@ -50,12 +50,12 @@ def _hashes_unique(lines: DataFrame) -> bool:
 def _summed_reach(lines: DataFrame, pairs: DataFrame, c: str, p: str, broadcast_limit: int):
     """Sum pair counts over each customer's distinct products and drop the
     products the customer bought.  ``lines`` has columns (c, p); ``pairs``
-    has (p, other, score).  Returns (c, p, score) and whether the pair table
+    has (p, other, score) and is already materialised.  Returns (c, p, score) and whether the pair table
     was broadcast (then the result is partitioned by ``c``)."""
-    pairs = cut_lineage(pairs)
     small = pairs.count() <= broadcast_limit
     if small:
-        bought = lines.repartition(spread_partitions(lines.sparkSession), c).dropDuplicates()
+        # Distinct first: a customer with very many lines is then thinned out before they meet in one task.
+        bought = lines.distinct().repartition(spread_partitions(lines.sparkSession), c)
         reach = bought.join(F.broadcast(pairs), p)
     else:
         bought = lines.distinct()
@@ -66,6 +66,33 @@ def _summed_reach(lines: DataFrame, pairs: DataFrame, c: str, p: str, broadcast_
     return kept, small
 
 
+def _scores_by_key(tx: DataFrame, cooc: DataFrame | None, broadcast_limit: int, hash_keys: bool):
+    """Candidate scores (customer_key, product_id, score), and a table
+    (customer_key, customer_id), or None where the key is the id itself."""
+    pairs = pair_counts(tx) if cooc is None else cooc.select("product_id", "other_id", "score")
+    lines = tx.select("customer_id", "product_id")
+    if not (hash_keys and _hashes_unique(lines)):
+        pairs = cut_lineage(pairs.withColumnRenamed("other_id", "other"))
+        kept, _ = _summed_reach(lines, pairs, "customer_id", "product_id", broadcast_limit)
+        return kept.withColumnRenamed("customer_id", "customer_key"), None
+    ck, pk = F.xxhash64("customer_id").alias("customer_key"), F.xxhash64("product_id").alias("pk")
+    pairs = cut_lineage(pairs.select(pk, F.xxhash64("other_id").alias("other"), "score"))
+    kept, small = _summed_reach(lines.select(ck, pk), pairs, "customer_key", "pk", broadcast_limit)
+    customers = lines.select(ck, "customer_id").distinct()
+    partners = pairs.select(F.col("other").alias("pk")).distinct()
+    products = lines.select(pk, "product_id").distinct().join(partners, "pk", "left_semi")
+    if small:  # no more products than pairs
+        customers = customers.repartition(spread_partitions(tx.sparkSession), "customer_key")
+        products = F.broadcast(products)
+    return kept.join(products, "pk").select("customer_key", "product_id", "score"), customers
+
+
+def _with_customer_id(rows: DataFrame, customers: DataFrame | None) -> DataFrame:
+    if customers is None:
+        return rows.withColumnRenamed("customer_key", "customer_id")
+    return rows.join(customers, "customer_key")
+
+
 def candidate_scores(
     tx: DataFrame,
     cooc: DataFrame | None = None,
@@ -90,26 +117,8 @@ def candidate_scores(
       with more buyers than one partition's share are salted over several
       tasks (see ``skew.salted_join``).
     """
-    pairs = pair_counts(tx) if cooc is None else cooc.select("product_id", "other_id", "score")
-    lines = tx.select("customer_id", "product_id")
-    if not (hash_keys and _hashes_unique(lines)):
-        kept, _ = _summed_reach(
-            lines, pairs.withColumnRenamed("other_id", "other"), "customer_id", "product_id", broadcast_limit
-        )
-        return kept
-    ck, pk = F.xxhash64("customer_id"), F.xxhash64("product_id")
-    keyed_pairs = pairs.select(pk.alias("pk"), F.xxhash64("other_id").alias("other"), "score")
-    kept, small = _summed_reach(
-        lines.select(ck.alias("ck"), pk.alias("pk")), keyed_pairs, "ck", "pk", broadcast_limit
-    )
-    customers = lines.select(ck.alias("ck"), "customer_id")
-    if small:
-        customers = customers.repartition(spread_partitions(tx.sparkSession), "ck")
-    customers = customers.dropDuplicates(["ck"])
-    products = pairs.select(F.xxhash64("other_id").alias("pk"), F.col("other_id").alias("product_id")).distinct()
-    if small:
-        products = F.broadcast(products)
-    return kept.join(customers, "ck").join(products, "pk").select("customer_id", "product_id", "score")
+    scores = _with_customer_id(*_scores_by_key(tx, cooc, broadcast_limit, hash_keys))
+    return scores.select("customer_id", "product_id", "score")
 
 
 def product_recommendations(cooc: DataFrame, n: int = 5, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -131,18 +140,26 @@ def product_recommendations(cooc: DataFrame, n: int = 5, group_cols: Sequence[st
     )
 
 
-def customer_recommendations(scores: DataFrame, n: int = 5) -> DataFrame:
-    """The n best unbought products of each customer; ties by product id."""
-    w = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.asc("product_id"))
-    return (
-        scores.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= n)
-        .select(
-            "customer_id",
-            F.col("rank").cast("int").alias("rank"),
-            F.col("product_id").alias("recommended_id"),
-            F.col("score").cast("long").alias("score"),
-        )
+def customer_recommendations(
+    tx: DataFrame,
+    n: int = 5,
+    cooc: DataFrame | None = None,
+    broadcast_limit: int = BROADCAST_PAIR_LIMIT,
+    hash_keys: bool = True,
+) -> DataFrame:
+    """The n best unbought products of each customer; ties by product id.
+
+    Candidates (see ``candidate_scores``) are ranked where their customer's
+    scores were summed; only the best are joined to the customers' ids.
+    """
+    scores, customers = _scores_by_key(tx, cooc, broadcast_limit, hash_keys)
+    w = Window.partitionBy("customer_key").orderBy(F.desc("score"), F.asc("product_id"))
+    best = scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    return _with_customer_id(best, customers).select(
+        "customer_id",
+        F.col("rank").cast("int").alias("rank"),
+        F.col("product_id").alias("recommended_id"),
+        F.col("score").cast("long").alias("score"),
     )
 
 
@@ -167,9 +184,9 @@ def empty_items() -> F.Column:
 def recommendation_lists(tx: DataFrame, n: int = 5) -> DataFrame:
     """One ordered list per customer and per product of the clean lines, with
     an empty list (never null) for those without recommendations."""
-    cooc = product_cooccurrence(tx)
+    cooc = cut_lineage(product_cooccurrence(tx))
     prod_lists = _lists(product_recommendations(cooc, n), "product_id")
-    cust_lists = _lists(customer_recommendations(candidate_scores(tx, cooc), n), "customer_id")
+    cust_lists = _lists(customer_recommendations(tx, n, cooc), "customer_id")
 
     def complete(kind: str, id_col: str, lists: DataFrame) -> DataFrame:
         ids = tx.select(F.col(id_col).alias("id")).distinct()

@@ -24,3 +24,14 @@ def test_candidate_scores_paths(spark, data_root, folder, broadcast_limit, hash_
     got = recommend.candidate_scores(tx, broadcast_limit=broadcast_limit, hash_keys=hash_keys)
     assert_same_rows(got, cols, rows)
 
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("broadcast_limit, hash_keys", [(0, True), (recommend.BROADCAST_PAIR_LIMIT, False)])
+def test_customer_recommendations_paths(spark, data_root, folder, broadcast_limit, hash_keys):
+    base = os.path.join(data_root, folder)
+    cols, rows = duck_rows(
+        recommend.CUSTOMER_RECOMMENDATIONS_SQL, {"purchase_lines": os.path.join(base, "purchase_lines.parquet")}
+    )
+    tx = jobs.clean_lines(spark, base)
+    got = recommend.customer_recommendations(tx, broadcast_limit=broadcast_limit, hash_keys=hash_keys)
+    assert_same_rows(got, cols, rows)
