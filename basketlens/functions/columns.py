@@ -132,6 +132,13 @@ def day_text(c: str | Column) -> Column:
     return F.date_format(to_col(c), "yyyy-MM-dd")
 
 
+def beside(df, row):
+    """Put the columns of a one-row frame beside every row of ``df``.  The row is
+    broadcast on a constant key, so ``df`` is not shuffled."""
+    key = "_all"
+    return df.withColumn(key, F.lit(0)).join(F.broadcast(row.withColumn(key, F.lit(0))), key).drop(key)
+
+
 def one_row(*parts):
     """Put the columns of several one-row frames side by side in one row.
 

@@ -18,7 +18,8 @@ from basketlens.operators import cleaning as C
 from basketlens.operators import metrics as M
 from basketlens.operators import recommend as R
 from basketlens.operators import segments as S
-from basketlens.operators import stores
+from basketlens.operators import backtest, planning, stores
+from basketlens.plans import figures
 from basketlens.plans import report as P
 from basketlens.plans import upload as U
 from basketlens.sources import files as FS
@@ -89,8 +90,10 @@ def landing_validation(spark, base):
     return L.landing_validation(landed(spark, base))
 
 
-def upload_reports(spark, base):
-    return U.file_reports(landed(spark, base))
+def file_reports(spark, base):
+    """Every figure of the newest good upload of each file name."""
+    files = landed(spark, base)
+    return figures.report_figures(files, figures.newest_files(U.file_reports(files)))
 
 
 def upload_analysis(spark, base, file_id: int | None = None):
@@ -287,8 +290,9 @@ def recommendation_lists(spark, base):
 
 
 def recommendation_lookup(spark, base):
-    lists = R.recommendation_lists(clean_lines(spark, base))
-    return R.recommendation_lookup(read_table(spark, base, LOOKUP_REQUESTS), lists)
+    requests = read_table(spark, base, LOOKUP_REQUESTS)
+    lists = R.recommendation_lists(clean_lines(spark, base), only=R.requested_customers(requests))
+    return R.recommendation_lookup(requests, lists)
 
 
 def per_source_recommendations(spark, base):
@@ -325,3 +329,21 @@ def returns_report(spark, base):
 
 def category_cooccurrence(spark, base):
     return B.category_cooccurrence(clean_lines(spark, base))
+
+
+# --- planning -----------------------------------------------------------------
+
+def stock_rotation(spark, base):
+    return planning.stock_rotation(clean_lines(spark, base))
+
+
+def store_traffic_forecast(spark, base):
+    return planning.store_traffic_forecast(clean_lines(spark, base))
+
+
+def store_traffic_forecast_error(spark, base):
+    return planning.forecast_error(store_traffic_forecast(spark, base))
+
+
+def recommendation_backtest(spark, base):
+    return backtest.recommendation_backtest(clean_lines(spark, base))

@@ -10,10 +10,13 @@ exact text, and every ranking has a total order so results are repeatable.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import day_text, one_row, week_key, week_us_key
+from basketlens.functions.quantiles import exact_quantiles
 from basketlens.operators.cleaning import CLEAN_TRANSACTIONS_SQL, WEEK_KEY_SQL, WEEK_US_KEY_SQL
 
 
@@ -21,9 +24,10 @@ def _day(tx: DataFrame) -> DataFrame:
     return tx.withColumn("day", F.to_date("datetime"))
 
 
-def kpis(tx: DataFrame) -> DataFrame:
-    """Total units and distinct baskets, customers and products, in one row."""
-    return tx.agg(
+def kpis(tx: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Total units and distinct baskets, customers and products, in one row (of
+    each group, if given)."""
+    return tx.groupBy(*group_cols).agg(
         F.sum("quantity").cast("double").alias("total_units"),
         F.count_distinct("transaction_id").alias("total_transactions"),
         F.count_distinct("customer_id").alias("total_customers"),
@@ -47,17 +51,12 @@ def kpis_approx(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def per_source_kpis(tx: DataFrame) -> DataFrame:
     """The headline figures of each source file, counted within that file."""
-    return tx.groupBy("source_name").agg(
-        F.sum("quantity").cast("double").alias("total_units"),
-        F.count_distinct("transaction_id").alias("total_transactions"),
-        F.count_distinct("customer_id").alias("total_customers"),
-        F.count_distinct("product_id").alias("total_products"),
-    )
+    return kpis(tx, ("source_name",))
 
 
-def source_profile(tx: DataFrame) -> DataFrame:
+def source_profile(tx: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Per source file: clean line count and first and last purchase day."""
-    return tx.groupBy("source_name").agg(
+    return tx.groupBy(*group_cols, "source_name").agg(
         F.count(F.lit(1)).alias("row_count"),
         day_text(F.min("datetime")).alias("date_min"),
         day_text(F.max("datetime")).alias("date_max"),
@@ -122,36 +121,18 @@ def category_volume(tx: DataFrame) -> DataFrame:
     )
 
 
-def category_customer_units(tx: DataFrame) -> DataFrame:
+def category_customer_units(tx: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Units per (category, customer) pair that has a purchase."""
-    return tx.groupBy("category", "customer_id").agg(F.sum("quantity").cast("double").alias("units"))
+    return tx.groupBy(*group_cols, "category", "customer_id").agg(F.sum("quantity").cast("double").alias("units"))
 
 
-def category_boxplot(tx: DataFrame) -> DataFrame:
+def category_boxplot(tx: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Exact five-number summary, per category, of units per buying customer.
 
-    Quartiles interpolate linearly between order statistics.  The exact
-    ``percentile`` aggregate keeps a value -> count map per category and merges
-    maps across partitions; use ``category_boxplot_approx`` when a category has
-    too many distinct customer totals for one task's memory.
+    Quartiles interpolate linearly between order statistics.
     """
-    return (
-        category_customer_units(tx)
-        .groupBy("category")
-        .agg(
-            F.min("units").alias("min"),
-            F.percentile("units", [0.25, 0.5, 0.75]).alias("_q"),
-            F.max("units").alias("max"),
-        )
-        .select(
-            "category",
-            F.col("min").cast("double").alias("min"),
-            F.col("_q")[0].alias("q1"),
-            F.col("_q")[1].alias("median"),
-            F.col("_q")[2].alias("q3"),
-            F.col("max").cast("double").alias("max"),
-        )
-    )
+    quantiles = {"min": 0.0, "q1": 0.25, "median": 0.5, "q3": 0.75, "max": 1.0}
+    return exact_quantiles(category_customer_units(tx, group_cols), [*group_cols, "category"], "units", quantiles)
 
 
 def category_boxplot_approx(tx: DataFrame, accuracy: int = 10000) -> DataFrame:

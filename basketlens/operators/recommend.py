@@ -66,19 +66,23 @@ def _summed_reach(lines: DataFrame, pairs: DataFrame, c: str, p: str, broadcast_
     return kept, small
 
 
-def _scores_by_key(tx: DataFrame, cooc: DataFrame | None, broadcast_limit: int, hash_keys: bool):
-    """Candidate scores (customer_key, product_id, score), and a table
-    (customer_key, customer_id), or None where the key is the id itself."""
+def _scores_by_key(
+    tx: DataFrame, cooc: DataFrame | None, broadcast_limit: int, hash_keys: bool, only: DataFrame | None = None
+):
+    """Candidate scores (customer_key, product_id, score) of all customers, or of
+    those in ``only``, and a table (customer_key, customer_id), or None where the
+    key is the id itself."""
     pairs = pair_counts(tx) if cooc is None else cooc.select("product_id", "other_id", "score")
     lines = tx.select("customer_id", "product_id")
+    buyers = lines if only is None else lines.join(only, "customer_id", "left_semi")
     if not (hash_keys and _hashes_unique(lines)):
         pairs = cut_lineage(pairs.withColumnRenamed("other_id", "other"))
-        kept, _ = _summed_reach(lines, pairs, "customer_id", "product_id", broadcast_limit)
+        kept, _ = _summed_reach(buyers, pairs, "customer_id", "product_id", broadcast_limit)
         return kept.withColumnRenamed("customer_id", "customer_key"), None
     ck, pk = F.xxhash64("customer_id").alias("customer_key"), F.xxhash64("product_id").alias("pk")
     pairs = cut_lineage(pairs.select(pk, F.xxhash64("other_id").alias("other"), "score"))
-    kept, small = _summed_reach(lines.select(ck, pk), pairs, "customer_key", "pk", broadcast_limit)
-    customers = lines.select(ck, "customer_id").distinct()
+    kept, small = _summed_reach(buyers.select(ck, pk), pairs, "customer_key", "pk", broadcast_limit)
+    customers = buyers.select(ck, "customer_id").distinct()
     partners = pairs.select(F.col("other").alias("pk")).distinct()
     products = lines.select(pk, "product_id").distinct().join(partners, "pk", "left_semi")
     if small:  # no more products than pairs
@@ -146,13 +150,15 @@ def customer_recommendations(
     cooc: DataFrame | None = None,
     broadcast_limit: int = BROADCAST_PAIR_LIMIT,
     hash_keys: bool = True,
+    only: DataFrame | None = None,
 ) -> DataFrame:
-    """The n best unbought products of each customer; ties by product id.
+    """The n best unbought products of each customer, or of the customers in
+    ``only`` (one column, ``customer_id``); ties by product id.
 
     Candidates (see ``candidate_scores``) are ranked where their customer's
     scores were summed; only the best are joined to the customers' ids.
     """
-    scores, customers = _scores_by_key(tx, cooc, broadcast_limit, hash_keys)
+    scores, customers = _scores_by_key(tx, cooc, broadcast_limit, hash_keys, only)
     w = Window.partitionBy("customer_key").orderBy(F.desc("score"), F.asc("product_id"))
     best = scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     return _with_customer_id(best, customers).select(
@@ -181,15 +187,18 @@ def empty_items() -> F.Column:
     return F.array().cast(ITEM_TYPE)
 
 
-def recommendation_lists(tx: DataFrame, n: int = 5) -> DataFrame:
+def recommendation_lists(tx: DataFrame, n: int = 5, only: DataFrame | None = None) -> DataFrame:
     """One ordered list per customer and per product of the clean lines, with
-    an empty list (never null) for those without recommendations."""
+    an empty list (never null) for those without recommendations.  Customers
+    outside ``only``, when given, are neither scored nor listed."""
     cooc = cut_lineage(product_cooccurrence(tx))
     prod_lists = _lists(product_recommendations(cooc, n), "product_id")
-    cust_lists = _lists(customer_recommendations(tx, n, cooc), "customer_id")
+    cust_lists = _lists(customer_recommendations(tx, n, cooc, only=only), "customer_id")
 
     def complete(kind: str, id_col: str, lists: DataFrame) -> DataFrame:
         ids = tx.select(F.col(id_col).alias("id")).distinct()
+        if only is not None and kind == "customer":
+            ids = ids.join(only.select(F.col("customer_id").alias("id")), "id", "left_semi")
         return ids.join(lists, "id", "left").select(
             F.lit(kind).alias("kind"), "id", F.coalesce("items", empty_items()).alias("items")
         )
@@ -199,6 +208,12 @@ def recommendation_lists(tx: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
+def requested_customers(requests: DataFrame) -> DataFrame:
+    """The distinct customers that lookup requests ask for."""
+    asked = requests.where(F.lower(F.trim("kind")) == "customer")
+    return asked.select(F.col("subject_id").alias("customer_id")).distinct()
+
+
 def recommendation_lookup(requests: DataFrame, lists: DataFrame) -> DataFrame:
     """Answer each request with the list held for (kind, subject id).
 

@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlens.functions.columns import beside
+from basketlens.functions.quantiles import exact_quantiles
 from basketlens.io import cut_lineage
 from basketlens.operators.cleaning import CLEAN_TRANSACTIONS_SQL
 
@@ -68,8 +70,7 @@ def _stats_join(feat: DataFrame, stats: DataFrame, group_cols: Sequence[str]) ->
     """
     if group_cols:
         return feat.join(stats, list(group_cols))
-    key = "_all"
-    return feat.withColumn(key, F.lit(0)).join(F.broadcast(stats.withColumn(key, F.lit(0))), key).drop(key)
+    return beside(feat, stats)
 
 
 def minmax_features(feat: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -104,7 +105,7 @@ def standardized_features(feat: DataFrame) -> DataFrame:
     return joined.select("customer_id", *cols)
 
 
-def feature_correlation(feat: DataFrame) -> DataFrame:
+def feature_correlation(feat: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Pearson correlation of every ordered feature pair (16 cells), rounded
     half-even to 3 decimals; an undefined value (constant feature, single
     customer) is 0, diagonal included.
@@ -118,7 +119,7 @@ def feature_correlation(feat: DataFrame) -> DataFrame:
             x, y = F.col(a).cast("double"), F.col(b).cast("double")
             r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
             aggs.append(F.coalesce(F.bround(r, 3), F.lit(0.0)).alias(f"{a}|{b}"))
-    one_row = feat.agg(*aggs)
+    one_row = feat.groupBy(*group_cols).agg(*aggs)
     cells = []
     for a in FEATURES:
         for b in FEATURES:
@@ -130,7 +131,7 @@ def feature_correlation(feat: DataFrame) -> DataFrame:
                     F.col(f"`{key}`").alias("value"),
                 )
             )
-    return one_row.select(F.inline(F.array(*cells)))
+    return one_row.select(*group_cols, F.inline(F.array(*cells)))
 
 
 def correlation_matrix(cells: DataFrame) -> DataFrame:
@@ -287,38 +288,39 @@ def grouped_segments(feat: DataFrame, group_cols: Sequence[str], k: int = 3, max
     return feat.join(labels, keys).select(*keys, *FEATURES, "cluster")
 
 
-def segment_labels(seg: DataFrame) -> DataFrame:
+def segment_labels(seg: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Label each non-empty segment high_value, cross_sell or occasional.
 
     high_value needs mean category diversity of at least 2 and mean volume at
     or above the segment's own 0.66 volume quantile; otherwise a diversity of
     at least 2 is cross_sell, and the rest are occasional.
     """
-    stats = seg.groupBy("cluster").agg(
-        F.avg("total_volume").alias("_avg_volume"),
-        F.avg("category_diversity").alias("_avg_diversity"),
-        F.percentile("total_volume", 0.66).alias("_q66"),
+    keys = [*group_cols, "cluster"]
+    means = seg.groupBy(*keys).agg(
+        F.avg("total_volume").alias("_avg_volume"), F.avg("category_diversity").alias("_avg_diversity")
     )
+    stats = means.join(exact_quantiles(seg, keys, "total_volume", {"_q66": 0.66}), keys)
     label = (
         F.when((F.col("_avg_diversity") >= 2) & (F.col("_avg_volume") >= F.col("_q66")), F.lit(HIGH_VALUE))
         .when(F.col("_avg_diversity") >= 2, F.lit(CROSS_SELL))
         .otherwise(F.lit(OCCASIONAL))
     )
-    return stats.select(F.col("cluster").cast("int").alias("cluster"), label.alias("interpretation"))
+    return stats.select(*group_cols, F.col("cluster").cast("int").alias("cluster"), label.alias("interpretation"))
 
 
-def segment_descriptions(seg: DataFrame) -> DataFrame:
+def segment_descriptions(seg: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Per non-empty segment: size, mean frequency, volume and distinct
     products (half-even to 2 decimals) and its label, ascending by cluster."""
-    desc = seg.groupBy("cluster").agg(
+    desc = seg.groupBy(*group_cols, "cluster").agg(
         F.count(F.lit(1)).alias("customers"),
         F.bround(F.avg("frequency"), 2).alias("avg_frequency"),
         F.bround(F.avg("total_volume"), 2).alias("avg_volume"),
         F.bround(F.avg("distinct_products"), 2).alias("avg_distinct_products"),
     )
     return (
-        desc.join(segment_labels(seg), "cluster")
+        desc.join(segment_labels(seg, group_cols), [*group_cols, "cluster"])
         .select(
+            *group_cols,
             F.col("cluster").cast("int").alias("cluster"),
             "customers",
             "avg_frequency",
