@@ -9,17 +9,21 @@ them, and groups of one drop out before any text is moved.
 For the rest, each shard sorts its suffixes by prefix doubling: places already
 told apart are left alone, the others are ordered by the ranks of what follows
 them, until all ``PASSAGE`` bytes are compared.  Equal ranks are equal passages.
-A group too large for one shard is cut up, and every two parts meet.
+
+A group too large for one shard, such as that of a notice found in very many
+texts, is spread over all tasks instead: equal pieces of text are counted first,
+then the passages of the different ones by their SHA-256 digests.  The work grows
+with the size of the group, not with its square.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations, groupby
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,9 +41,10 @@ _POWERS = np.concatenate([[np.uint64(1)], np.full(SLICE + PASSAGE, _BASE, np.uin
 _INVERSE = np.concatenate([[np.uint64(1)], np.full(SLICE + PASSAGE, pow(_BASE, -1, 1 << 64), np.uint64)]).cumprod()
 
 
-def anchors(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The anchors of all passages of one text: their keys, and the first and
-    last start of the passages that pick them."""
+def anchors(data: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """The anchors of all passages of one text: their keys, the first and last
+    start of the passages that pick them, and in how many places they lie.
+    Equal anchors in a row, as in a line of dashes, are one."""
     for at in range(0, len(data) - PASSAGE + 1, SLICE):
         part = data[at : at + SLICE + PASSAGE - 1]
         sums = np.concatenate([[np.uint64(0)], np.cumsum((part.astype(np.uint64) + np.uint64(1)) * _POWERS[: len(part)])])
@@ -50,8 +55,10 @@ def anchors(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarr
             least, span = np.minimum(least[:-span], least[span:]), 2 * span
         count = len(part) - PASSAGE + 1
         picked = (np.minimum(least[:count], least[wide - span :][:count]) & low).astype(np.int64)
-        first = np.flatnonzero(np.concatenate([[True], picked[1:] != picked[:-1]]))
-        yield keys[picked[first]].view(np.int64), at + first, at + np.append(first[1:], count) - 1
+        key = keys[picked]
+        first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        places = np.add.reduceat(np.concatenate([[True], picked[1:] != picked[:-1]]).astype(np.int64), first)
+        yield key[first].view(np.int64), at + first, at + np.append(first[1:], count) - 1, places
 
 
 def _anchor_rows(docs: DataFrame) -> DataFrame:
@@ -61,10 +68,10 @@ def _anchor_rows(docs: DataFrame) -> DataFrame:
             found = [(doc, *x) for doc, a, b in zip(batch.column("doc").to_pylist(), bounds, bounds[1:]) for x in anchors(data[a:b])]
             if found:
                 ids = np.repeat([f[0] for f in found], [len(f[1]) for f in found])
-                columns = [np.concatenate([f[i] for f in found]) for i in (1, 2, 3)]
-                yield pa.RecordBatch.from_arrays([pa.array(ids), *map(pa.array, columns)], names=["doc", "key", "first", "last"])
+                columns = [np.concatenate([f[i] for f in found]) for i in (1, 2, 3, 4)]
+                yield pa.RecordBatch.from_arrays([pa.array(ids), *map(pa.array, columns)], names=["doc", "key", "first", "last", "places"])
 
-    return docs.mapInArrow(run, "doc long, key long, first long, last long")
+    return docs.mapInArrow(run, "doc long, key long, first long, last long, places long")
 
 
 def suffix_ranks(data: np.ndarray, depth: int) -> np.ndarray:
@@ -106,33 +113,48 @@ def _repeated_starts(segments: list[bytes]) -> list[np.ndarray]:
     return np.split(repeated, np.cumsum(sizes - PASSAGE + 1)[:-1])
 
 
-def _shards(groups: Iterator[tuple[int, list]]) -> Iterator[list[list]]:
-    """Whole groups gathered up to the shard size; a larger group in parts."""
+def _shards(groups: Iterator[tuple[int, list]]) -> Iterator[list[tuple[bytes, list]]]:
+    """Whole groups gathered up to the shard size."""
     shard, size = [], 0
     for _, group in groups:
         distinct: dict[bytes, list] = {}
         for _, doc, first, segment in group:
             distinct.setdefault(segment, []).append((doc, first))
-        rows = [*distinct.items()]
         own = sum(map(len, distinct))
-        if own > SHARD:
-            step = max(1, len(rows) * SHARD // (2 * own))
-            yield [rows[i : i + step] for i in range(0, len(rows), step)]
-            continue
         if shard and size + own > SHARD:
-            yield [shard]
+            yield shard
             shard, size = [], 0
-        shard, size = shard + rows, size + own
+        shard, size = [*shard, *distinct.items()], size + own
     if shard:
-        yield [shard]
+        yield shard
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``doc``, ``begin``, ``end``: bytes of ``docs`` (``doc``, ``text``) that
-    lie in repeated passages.  Spans of a document may overlap."""
+def _digest(data: Column) -> Column:
+    return F.substring(F.unhex(F.sha2(data, 256)), 1, 16)
+
+
+def _common_spans(segments: DataFrame) -> DataFrame:
+    """The repeated spans of segments whose anchors are common."""
+    kinds = segments.groupBy("segment").agg(F.count("*").alias("n"), F.min("doc").alias("doc"), F.min("first").alias("first"))
+    copied = kinds.where("n > 1").select(_digest(F.col("segment")).alias("digest"))
+    whole = segments.select("doc", "first", F.length("segment").alias("size"), _digest(F.col("segment")).alias("digest"))
+    whole = whole.join(copied, "digest", "left_semi").select("doc", F.col("first").alias("begin"), (F.col("first") + F.col("size")).alias("end"))
+
+    starts = kinds.select("*", F.explode(F.sequence(F.lit(0), F.length("segment") - PASSAGE)).alias("at"))
+    starts = starts.select("n", "doc", (F.col("first") + F.col("at")).alias("begin"), _digest(F.substring("segment", F.col("at") + 1, F.lit(PASSAGE))).alias("digest"))
+    repeated = starts.groupBy("digest").agg(F.count("*").alias("times")).where("times > 1").select("digest")
+    partly = starts.where("n = 1").join(repeated, "digest", "left_semi").select("doc", "begin", (F.col("begin") + PASSAGE).alias("end"))
+    return whole.union(partly)
+
+
+def segments_by_anchor(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``key``, ``doc``, ``first``, ``segment``: the text around anchors found
+    more than once.  The first frame has the groups that surely fit a shard, the
+    second those of common anchors."""
     rows = _anchor_rows(docs)
-    shared = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    wanted = rows.join(shared, "key").groupBy("doc").agg(F.collect_list(F.struct("key", "first", "last")).alias("anchors"))
+    groups = rows.groupBy("key").agg(F.sum("places").alias("n"), F.sum(F.col("last") - F.col("first") + PASSAGE).alias("size"))
+    shared = groups.where("n > 1").select("key", (F.col("size") > SHARD).alias("common"))
+    wanted = rows.join(shared, "key").groupBy("doc").agg(F.collect_list(F.struct("key", "first", "last", "common")).alias("anchors"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,25 +168,34 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                     names=["key", "doc", "first", "segment"],
                 )
 
-    segments = docs.join(wanted, "doc").select("doc", "text", "anchors").mapInArrow(cut, "key long, doc long, first long, segment binary")
+    def dealt(common: bool) -> DataFrame:
+        some = wanted.select("doc", F.filter("anchors", lambda a: a["common"] == common).alias("anchors")).where(F.size("anchors") > 0)
+        return docs.join(some, "doc").select("doc", "text", "anchors").mapInArrow(cut, "key long, doc long, first long, segment binary")
+
+    return dealt(False), dealt(True)
+
+
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """``doc``, ``begin``, ``end``: bytes of ``docs`` (``doc``, ``text``) that
+    lie in repeated passages.  Spans of a document may overlap."""
+    rare, common = segments_by_anchor(docs)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stream = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-        for parts in _shards(groupby(stream, key=lambda r: r[0])):
+        for shard in _shards(groupby(stream, key=lambda r: r[0])):
             out = []
-            for meeting in combinations(parts, 2) if len(parts) > 1 else [parts]:
-                both = [row for part in meeting for row in part]
-                for (segment, places), repeated in zip(both, _repeated_starts([s for s, _ in both])):
-                    if len(places) > 1:
-                        runs = [(0, len(segment))]
-                    else:
-                        edge = np.flatnonzero(np.diff(np.concatenate([[0], repeated.view(np.int8), [0]])))
-                        runs = [(int(a), int(b) + PASSAGE - 1) for a, b in edge.reshape(-1, 2)]
-                    out += [(doc, first + a, first + b) for doc, first in places for a, b in runs]
+            for (segment, places), repeated in zip(shard, _repeated_starts([s for s, _ in shard])):
+                if len(places) > 1:
+                    runs = [(0, len(segment))]
+                else:
+                    edge = np.flatnonzero(np.diff(np.concatenate([[0], repeated.view(np.int8), [0]])))
+                    runs = [(int(a), int(b) + PASSAGE - 1) for a, b in edge.reshape(-1, 2)]
+                out += [(doc, first + a, first + b) for doc, first in places for a, b in runs]
             columns = zip(*out) if out else ((), (), ())
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc", "begin", "end"])
 
-    return segments.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "doc long, begin long, end long")
+    compared = rare.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "doc long, begin long, end long")
+    return compared.union(_common_spans(common))
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -13,6 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from basketlens.llm import (
     ann_forest, backoff_lm, bpe, components, decontaminate, jaccard_join, line_dedup, suffix_dedup, token_count, toxicity, warc_derivatives,
@@ -175,6 +176,17 @@ def test_repeated_passages_match_brute_force(spark, docs, texts, nothing, shard,
     assert suffix_dedup.drop_repeated_passages(nothing).count() == 0
 
 
+def test_a_notice_in_very_many_texts_is_not_compared_in_one_task(spark):
+    notice = prose(0, 80)[:300]
+    texts = [(i, f"{prose(i + 1, 80)[:250]} {notice} {prose(10_000 + i, 80)[:250]}") for i in range(6000)]
+    texts += [(6000 + i, texts[7][1]) for i in range(2)]
+    docs = spark.createDataFrame(texts, "doc long, text string")
+    rare, common = suffix_dedup.segments_by_anchor(docs)
+    largest = rare.groupBy("key").agg(F.sum(F.length("segment")).alias("size")).agg(F.max("size")).first()[0]
+    assert largest <= suffix_dedup.SHARD and common.count() > 2500
+    assert {r.doc for r in suffix_dedup.repeated_spans(docs).collect()} == {7, 6000, 6001}
+
+
 def test_backoff_scores_leave_out_the_own_document(docs, texts, nothing, monkeypatch):
     monkeypatch.setattr(backoff_lm, "CHUNK_BYTES", 20_000)
     words = {i: (t or "").lower().split() for i, t in texts.items()}
