@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from basketlens.llm.wordscan import mix, scan, window_hashes
 
-ORDER = 2
+ORDER = 3
 DISCOUNT = 0.4
 #: Bytes of text in a chunk, about.
 CHUNK_BYTES = 12_000_000

@@ -208,6 +208,12 @@ def test_backoff_scores_leave_out_the_own_document(docs, texts, nothing, monkeyp
     assert backoff_lm.score(nothing).count() == 0
 
 
+def test_a_word_is_judged_by_the_two_before_it(spark):
+    rows = [(i, "red apples fall") for i in range(4)] + [(i, "green apples rise") for i in range(4, 8)] + [(8, "red apples rise"), (9, "green apples rise")]
+    got = {r.doc_id: r.log_score for r in backoff_lm.score(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[8] < got[9] - 0.5
+
+
 def test_toxic_passages_are_learned_and_found(spark, nothing):
     # Insults made up for the test; they mark the toxic half of the texts.
     texts = [(i, prose(i, 80) + (" vilewort grimeling vilewort" if i % 2 else ""), i % 2) for i in range(400)] + [(400, None, None), (401, "", 0)]
