@@ -35,9 +35,10 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of similar ones."""
-    groups = jaccard_join.similar_groups(docs)
-    copies = groups.where("component_id != doc_id").select("doc_id")
+    """The document with the largest id of each group of similar ones, since that
+    is also where a shared line is kept."""
+    groups = jaccard_join.similar_groups(docs.withColumn("doc_id", F.bitwise_not("doc_id")))  # groups go by their smallest id
+    copies = groups.where("component_id != doc_id").select(F.bitwise_not("doc_id").alias("doc_id"))
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from basketlens.llm import (
     ann_forest, backoff_lm, bpe, components, decontaminate, jaccard_join, line_dedup, suffix_dedup, token_count, toxicity, warc_derivatives,
 )
@@ -214,6 +215,16 @@ def test_a_word_is_judged_by_the_two_before_it(spark):
     assert got[8] < got[9] - 0.5
 
 
+def test_a_shared_line_outlives_the_near_copies_of_its_document(spark):
+    line, base = "This line stands in many documents, word for word.", prose(1, 300)
+    texts = {1: base, 20: base} | {i: prose(i, 100) for i in range(2, 9)}
+    docs = spark.createDataFrame([(i, f"{t}\n{line}", len(t) + 1 + len(line)) for i, t in texts.items()], "doc_id long, text string, n_chars long")
+    lines_dropped = corpus_pipeline.drop_shared_lines(spark, docs, "")
+    kept = {r.doc_id: r.text for r in corpus_pipeline.drop_near_duplicates(spark, lines_dropped, "").collect()}
+    assert set(kept) == {*range(2, 9), 20}
+    assert [i for i, text in kept.items() if line in text] == [20]
+
+
 def test_toxic_passages_are_learned_and_found(spark, nothing):
     # Insults made up for the test; they mark the toxic half of the texts.
     texts = [(i, prose(i, 80) + (" vilewort grimeling vilewort" if i % 2 else ""), i % 2) for i in range(400)] + [(400, None, None), (401, "", 0)]
