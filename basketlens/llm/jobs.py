@@ -16,7 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.io import read_table
-from basketlens.llm import ann_forest, backoff_lm, bpe, decontaminate, jaccard_join, line_dedup, suffix_dedup, token_count, toxicity
+from basketlens.llm import (
+    ann_forest, backoff_lm, bpe, decontaminate, importance_resampling, jaccard_join, line_dedup, quality_rules, ranked_search,
+    suffix_dedup, token_count, toxicity,
+)
 
 CONTEXT_TOKENS = 2048
 TOXIC_FROM = 0.3
@@ -101,3 +104,25 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every document by how well the rest of the corpus foretells it."""
     return backoff_lm.score(_documents(spark, base_dir))
+
+
+def importance_ranks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Draw a quarter of the documents, those like the benchmark texts more often."""
+    ranks = importance_resampling.importance_ranks(_documents(spark, base_dir), read_table(spark, base_dir, "benchmark"))
+    return ranks.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def benchmark_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Find the twenty documents that match each benchmark text best."""
+    found = ranked_search.search(_documents(spark, base_dir), read_table(spark, base_dir, "benchmark"))
+    return found.select("item_id", "rank", "doc_id", "score")
+
+
+def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Measure every document and keep those that fail no quality rule."""
+    ledger = quality_rules.rule_ledger(_documents(spark, base_dir))
+    failed = ~quality_rules.BASE.keeps()
+    return ledger.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & quality_rules.STRICT.keeps()).alias("kept"), "failed_rules",
+    )

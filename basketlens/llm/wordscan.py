@@ -7,6 +7,7 @@ and a word never crosses from one text into the next.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -55,6 +56,22 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+#: Bytes of text that are worked on at a time.
+SLICE_BYTES = 4 << 20
+
+
+def by_bytes(batches: Iterator[pa.RecordBatch], text_col: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of rows with at most ``limit`` bytes of text, or a
+    single longer text, so that memory does not grow with the number of rows."""
+    for batch in batches:
+        _, bounds = text_bytes(batch.column(text_col))
+        at = 0
+        while at < batch.num_rows:
+            end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + limit, side="right")) - 1)
+            yield batch.slice(at, end - at)
+            at = end
+
+
 @dataclass
 class Words:
     """The words of several texts, in order.  Those of text ``i`` have the
