@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 PURCHASE_LINES = "purchase_lines"
 LANDING_FILES = "landing_files"
 LOOKUP_REQUESTS = "lookup_requests"
+PRODUCT_PRICES = "product_prices"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.io import LANDING_FILES, LOOKUP_REQUESTS, PURCHASE_LINES, new_work_dir, read_table
+from basketlens.io import LANDING_FILES, LOOKUP_REQUESTS, PRODUCT_PRICES, PURCHASE_LINES, new_work_dir, read_table
 from basketlens.operators import baskets as B
 from basketlens.operators import cleaning as C
 from basketlens.operators import metrics as M
 from basketlens.operators import recommend as R
 from basketlens.operators import segments as S
-from basketlens.operators import backtest, planning, stores
+from basketlens.operators import backtest, influence, latent, outlook, planning, profit, returns, sequences, stores, variants, visits
 from basketlens.plans import figures
 from basketlens.plans import report as P
 from basketlens.plans import upload as U
@@ -347,3 +347,54 @@ def store_traffic_forecast_error(spark, base):
 
 def recommendation_backtest(spark, base):
     return backtest.recommendation_backtest(clean_lines(spark, base))
+
+
+def profit_report(spark, base):
+    return profit.profit_report(clean_lines(spark, base), read_table(spark, base, PRODUCT_PRICES))
+
+
+# --- customers over time --------------------------------------------------------
+
+def return_matches(spark, base):
+    """Trace each return to its purchases; lines delivered twice count once."""
+    return returns.match_returns(clean_lines(spark, base).dropDuplicates(["source_name", "line_no"]))
+
+
+def purchase_sequences(spark, base):
+    return sequences.purchase_sequences(clean_lines(spark, base))
+
+
+def customer_outlook(spark, base):
+    return outlook.customer_outlook(clean_lines(spark, base))
+
+
+def customer_outlook_error(spark, base):
+    tx = clean_lines(spark, base)
+    return outlook.outlook_error(outlook.customer_outlook(tx), tx)
+
+
+def next_visit_times(spark, base):
+    return visits.next_visit_times(clean_lines(spark, base), customer_segments(spark, base))
+
+
+def traffic_shifts(spark, base):
+    return visits.traffic_shifts(clean_lines(spark, base))
+
+
+# --- names and tastes -----------------------------------------------------------
+
+def name_variants(spark, base):
+    return variants.name_variants(clean_lines(spark, base))
+
+
+def product_influence(spark, base):
+    return influence.product_influence(clean_lines(spark, base), product_cooccurrence(spark, base))
+
+
+def latent_factor_recommendations(spark, base):
+    return latent.latent_recommendations(clean_lines(spark, base))
+
+
+def latent_factor_backtest(spark, base):
+    """The measures of ``recommendation_backtest`` for the latent-factor model."""
+    return backtest.recommendation_backtest(clean_lines(spark, base), recommend=latent.latent_recommendations)
