@@ -31,6 +31,8 @@ LEAF = 64
 #: neighbours of evenly spread vectors; clustered ones need far less.
 LOOK_SHARE, LOOK_LEAST = 0.5, 5_000
 BLOCK = 512
+#: Queries whose neighbours a task holds before it passes them on.
+REMEMBERED_QUERIES = 100_000
 
 
 @dataclass
@@ -175,10 +177,13 @@ def nearest(
     visits = visits.agg(F.collect_list(F.struct("query_id", "point")).alias("asked"))
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = _Best(k)
         for batch in batches:
             for members, asked in zip(batch.column("members"), batch.column("asked")):
-                found = _closest(members.values, asked.values, k)
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, found)), names=["query_id", "id", "score"])
+                best.search(members.values, asked.values)
+                if len(best.found) >= REMEMBERED_QUERIES:
+                    yield best.take()
+        yield best.take()
 
     found = blocks.join(visits, ["tree", "leaf"]).select("members", "asked").mapInArrow(rank, "query_id long, id long, score double")
     found = found.groupBy("query_id", "id").agg(F.min("score").alias("score"))
@@ -188,14 +193,34 @@ def nearest(
     )
 
 
-def _closest(members: pa.StructArray, asked: pa.StructArray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``k`` closest ids of a block for each query, with exact distances."""
-    points, ids = _matrix(members.field("vec")), members.field("ids")
-    owner, flat = np.asarray(ids.value_parent_indices()), np.asarray(ids.flatten())
-    out = []
-    for query, point in zip(np.asarray(asked.field("query_id")), _matrix(asked.field("point"))):
-        away = np.sqrt(((points - point) ** 2).sum(axis=1))[owner]
-        other = np.flatnonzero(flat != query)
-        best = other[np.lexsort((flat[other], away[other]))[:k]]
-        out.append((np.full(len(best), query), flat[best], away[best]))
-    return tuple(np.concatenate(x) for x in zip(*out))
+class _Best:
+    """The ``k`` closest ids that one task has found for each query so far."""
+
+    def __init__(self, k: int):
+        self.k, self.found = k, {}
+
+    def search(self, members: pa.StructArray, asked: pa.StructArray) -> None:
+        """Compare a block with its queries; only what is closer than a query's
+        ``k``-th so far is looked at further.  An id met in several trees counts once."""
+        points, ids = _matrix(members.field("vec")), members.field("ids")
+        owner, flat = np.asarray(ids.value_parent_indices()), np.asarray(ids.flatten())
+        nothing = np.zeros(0, np.int64), np.zeros(0)
+        for query, point in zip(np.asarray(asked.field("query_id")).tolist(), _matrix(asked.field("point"))):
+            away = np.sqrt(((points - point) ** 2).sum(axis=1))[owner]
+            known, distance = self.found.get(query, nothing)
+            near = flat != query
+            if len(known) == self.k:
+                near &= away <= distance[-1]
+            if near.any() or query not in self.found:
+                known, first = np.unique(np.append(known, flat[near]), return_index=True)
+                distance = np.append(distance, away[near])[first]
+                order = np.lexsort((known, distance))[: self.k]
+                self.found[query] = known[order], distance[order]
+
+    def take(self) -> pa.RecordBatch:
+        """All rows found, which are then forgotten."""
+        sizes = [len(i) for i, _ in self.found.values()]
+        query = np.repeat(np.array([*self.found], np.int64), sizes)
+        ids, scores = (np.concatenate([np.zeros(0, t), *(f[i] for f in self.found.values())]) for i, t in enumerate((np.int64, np.float64)))
+        self.found = {}
+        return pa.RecordBatch.from_arrays([pa.array(query), pa.array(ids), pa.array(scores)], names=["query_id", "id", "score"])

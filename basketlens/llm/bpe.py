@@ -22,9 +22,11 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from basketlens.llm.wordscan import by_bytes
+
 SHORT_WORD = 200
 #: Words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 400_000
 NO_MERGE = 1 << 60
 
 #: How these vocabularies split texts: words, contractions, numbers and signs,
@@ -169,7 +171,7 @@ def encode(docs: DataFrame, vocabulary: str, text_col: str = "text", ids_col: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = load_codec(vocabulary)
-        for batch in batches:
+        for batch in by_bytes(batches, text_col):
             counts, found = [0], []
             for text in batch.column(text_col).to_pylist():
                 ids = np.fromiter(codec.encode(text or ""), np.int32)

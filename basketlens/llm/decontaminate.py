@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketlens.llm.wordscan import ALPHANUMERIC, scan, window_hashes
+from basketlens.llm.wordscan import ALPHANUMERIC, by_bytes, scan, window_hashes
 
 WINDOW = 10
 #: Windows that one pass over the texts carries, about 100 bytes each.
@@ -140,7 +140,7 @@ def _scan_block(found: DataFrame, text_col: str, sent) -> DataFrame:
     """Unite the hits in ``found`` with those of the windows in ``sent``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_bytes(batches, text_col):
             words = scan(batch.column(text_col), ALPHANUMERIC)
             change = np.zeros(len(words.hash) + 1, np.int64)
             items = batch.column("item_ids").to_pylist()

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from basketlens.io import cut_lineage
 from basketlens.llm.components import components
-from basketlens.llm.wordscan import mix, scan, window_hashes
+from basketlens.llm.wordscan import by_bytes, mix, scan, window_hashes
 
 WORDS = 5
 PERCENT = 80
@@ -97,7 +97,7 @@ def _first_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, place = sent.value
-        for batch in batches:
+        for batch in by_bytes(batches, "text"):
             sizes, digests, sketches, firsts = [], [], [], []
             for own in shingle_sets(batch.column("text"), words):
                 n = len(own)

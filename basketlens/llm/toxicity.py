@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketlens.llm.wordscan import ALPHANUMERIC, scan
+from basketlens.llm.wordscan import ALPHANUMERIC, by_bytes, scan
 
 CELL_BITS = 18
 MAX_LABELLED = 100_000
@@ -77,23 +77,25 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal-scoring segments ``(first, end, score)`` in linear time.
 
     Each positive word opens a candidate.  It joins an earlier one when the sum
-    from that one's start is the higher for it.
+    from that one's start is the higher for it.  Every candidate knows the
+    nearest earlier one that starts from a lower sum, so that no candidate is
+    passed over twice.
     """
-    total = np.concatenate([[0.0], np.cumsum(scores)])
-    found: list[tuple[int, int, float, float]] = []  # first, end, sum before, sum after
+    total = np.concatenate([[0.0], np.cumsum(scores)]).tolist()
+    found: list[tuple[int, int, float, float, int]] = []  # first, end, sum before, sum after, nearest lower start
     for i in np.flatnonzero(scores > 0).tolist():
         first, before, after = i, total[i], total[i + 1]
         j = len(found) - 1
         while True:
             while j >= 0 and found[j][2] >= before:
-                j -= 1
+                j = found[j][4]
             if j < 0 or found[j][3] >= after:
                 break
-            first, before = found[j][0], found[j][2]
+            first, _, before, _, lower = found[j]
             del found[j:]
-            j -= 1
-        found.append((first, i + 1, before, after))
-    return [(a, b, float(after - before)) for a, b, before, after in found]
+            j = lower
+        found.append((first, i + 1, before, after, j))
+    return [(a, b, after - before) for a, b, before, after, _ in found]
 
 
 @dataclass
@@ -144,7 +146,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((4, 1 << CELL_BITS), np.int64)
-        for batch in batches:
+        for batch in by_bytes(batches, "_text"):
             words = scan(batch.column("_text"), ALPHANUMERIC)
             group = np.repeat(2 * np.asarray(batch.column("_half")) + np.asarray(batch.column("_toxic")), np.diff(words.first))
             for g in range(4):
@@ -161,7 +163,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     halves = docs.sparkSession.sparkContext.broadcast([_scored(*counts[2:]), _scored(*counts[:2])])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_bytes(batches, "_text"):
             half = np.asarray(batch.column("_half"))
             for own in (0, 1):
                 part, other = batch.filter(pa.array(half == own)), halves.value[own]
@@ -199,7 +201,7 @@ def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = sent.value
-        for batch in batches:
+        for batch in by_bytes(batches, text_col):
             found = [*_passages(own, batch.column(text_col))]
             scores = pa.array([own.probability(n, p) for n, p in found], pa.float64())
             spans = [[dict(first=a, end=b, surprise=s) for a, b, s in p] for _, p in found]

@@ -30,7 +30,10 @@ _ARROW = pa.schema([
     *((n, pa.string()) for n in ("record_id", "warc_type", "refers_to", "target_uri", "warc_date", "source_digest", "block_digest")),
     ("headers", pa.map_(pa.string(), pa.string())), ("block", pa.string()),
 ])
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>", re.S | re.I)
+#: Elements whose content is not shown, and comments.
+_UNSEEN = ("script", "style", "noscript", "template", "head")
+_UNSEEN_START = re.compile(rf"<(?:!--|({'|'.join(_UNSEEN)})\b)", re.I)
+_UNSEEN_END = {name: re.compile(rf"</{name}\s*>", re.I) for name in _UNSEEN} | {"!--": re.compile("-->")}
 _BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|main|aside|blockquote|pre)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
 _CHARSET = re.compile(r"charset=[\"']?([\w.:-]+)", re.I)
@@ -81,11 +84,29 @@ def plain_body(headers: dict[str, str], body: bytes) -> bytes:
 def page_text(page: str) -> str:
     """The visible text of an HTML page: one line for each block, white space
     within it folded."""
-    page = _TAG.sub("", _BREAK.sub("\n", " ".join(_HIDDEN.sub(" ", page).split())))
+    page = " ".join(_seen(page).split())
+    last = page.rfind(">") + 1  # no tag ends after it
+    page = _TAG.sub("", _BREAK.sub("\n", page[:last])) + page[last:]
     lines = (" ".join(line.split()) for line in html.unescape(page).split("\n"))
     return "\n".join(line for line in lines if line)
 
 
+def _seen(page: str) -> str:
+    """The page without comments and elements that are not shown, in one forward
+    scan.  Where the end of one kind is missing, it is not looked for again."""
+    kept, done, at, endless = [], 0, 0, set()
+    while start := _UNSEEN_START.search(page, at):
+        kind, at = (start[1] or "!--").lower(), start.end()
+        if kind in endless:
+            continue
+        if end := _UNSEEN_END[kind].search(page, at):
+            kept += page[done : start.start()], " "
+            done = at = end.end()
+        else:
+            endless.add(kind)
+    return "".join(kept) + page[done:]
+
+
 def _record(kind: str, source: dict, block: str, content_type: str) -> dict:
     raw = block.encode()
     record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source['record_id']} {kind}')}>"
