@@ -17,21 +17,32 @@ from basketlens.io import new_work_dir, read_table
 from basketlens.llm import bpe, decontaminate, jaccard_join, line_dedup, toxicity
 
 #: Probability from which a document counts as toxic here.
-TOXIC_FROM = 0.5
+TOXIC_FROM = 0.3
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    """Ids and texts, with all other columns in one, so that none of them can be
+    taken for a result of a stage."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")]).alias("_row"))
+
+
+def _unpacked(result: DataFrame, docs: DataFrame) -> DataFrame:
+    return result.select("doc_id", "text", "_row.*").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are probably not toxic."""
     labels = read_table(spark, folder, "labels")
     model = toxicity.fit(docs, labels.where(~toxicity.held_out("doc_id")))
-    return toxicity.score(docs, model).where(F.col("toxicity") < TOXIC_FROM).select(docs.columns)
+    return _unpacked(toxicity.score(_packed(docs), model).where(F.col("toxicity") < TOXIC_FROM), docs)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without long lines that another one keeps."""
-    kept = line_dedup.drop_repeated_lines(docs)
-    length = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return kept.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    kept = line_dedup.drop_repeated_lines(_packed(docs))
+    length = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("_row.n_chars"))
+    length = length.cast(docs.schema["n_chars"].dataType)
+    return _unpacked(kept.withColumn("_row", F.col("_row").withField("n_chars", length)), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,8 +55,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    found = decontaminate.find_contamination(docs, read_table(spark, folder, "benchmark"))
-    return found.where(F.size("hit_spans") == 0).select(docs.columns)
+    found = decontaminate.find_contamination(_packed(docs), read_table(spark, folder, "benchmark"))
+    return _unpacked(found.where(F.size("hit_spans") == 0), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
