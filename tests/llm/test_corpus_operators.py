@@ -188,10 +188,10 @@ def test_a_notice_in_very_many_texts_is_not_compared_in_one_task(spark):
     assert {r.doc for r in suffix_dedup.repeated_spans(docs).collect()} == {7, 6000, 6001}
 
 
-def test_backoff_scores_leave_out_the_own_document(docs, texts, nothing, monkeypatch):
-    monkeypatch.setattr(backoff_lm, "CHUNK_BYTES", 20_000)
+@pytest.mark.parametrize("order", [1, 3, 4])
+def test_backoff_scores_leave_out_the_own_document(docs, texts, nothing, order):
     words = {i: (t or "").lower().split() for i, t in texts.items()}
-    grams = {i: Counter(tuple(w[j : j + n]) for n in (1, 2, 3) for j in range(len(w) - n + 1)) for i, w in words.items()}
+    grams = {i: Counter(tuple(w[j : j + n]) for n in range(1, order + 1) for j in range(len(w) - n + 1)) for i, w in words.items()}
     total, size = sum(grams.values(), Counter()), sum(map(len, words.values()))
 
     def seen(i, gram):
@@ -202,10 +202,10 @@ def test_backoff_scores_leave_out_the_own_document(docs, texts, nothing, monkeyp
             return max(1, seen(i, gram)) / max(1, seen(i, ()))
         return seen(i, gram) / seen(i, gram[:-1]) if seen(i, gram) > 0 else 0.4 * one(i, gram[1:])
 
-    for r in backoff_lm.score(docs, order=3).collect():
+    for r in backoff_lm.score(docs, order=order, chunk_bytes=20_000).collect():
         w = words[r.doc_id]
         assert r.n_words == len(w)
-        assert math.isclose(r.log_score, sum(math.log(one(r.doc_id, tuple(w[max(0, j - 2) : j + 1]))) for j in range(len(w))), rel_tol=1e-9, abs_tol=1e-9)
+        assert math.isclose(r.log_score, sum(math.log(one(r.doc_id, tuple(w[max(0, j - order + 1) : j + 1]))) for j in range(len(w))), rel_tol=1e-9, abs_tol=1e-9)
     assert backoff_lm.score(nothing).count() == 0
 
 
