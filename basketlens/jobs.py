@@ -345,6 +345,14 @@ def store_traffic_forecast_error(spark, base):
     return planning.forecast_error(store_traffic_forecast(spark, base))
 
 
+def replenishment_plan(spark, base):
+    return planning.replenishment_plan(clean_lines(spark, base))
+
+
+def replenishment_loss(spark, base):
+    return planning.replenishment_loss(clean_lines(spark, base))
+
+
 def recommendation_backtest(spark, base):
     return backtest.recommendation_backtest(clean_lines(spark, base))
 

@@ -10,6 +10,15 @@ from basketlens.operators.cleaning import CLEAN_TRANSACTIONS_SQL
 
 FORECAST_DAYS = 28
 
+#: Stock is to cover demand in all but one of so many weeks.
+COVERED_WEEKS = 20
+#: What a unit too few and a unit left over cost.
+SHORT, OVER = 1 - 1 / COVERED_WEEKS, 1 / COVERED_WEEKS
+TEST_WEEKS = 4
+#: Weeks before a forecast that show how much to keep, and the choices: ranks of a
+#: product's weekly demands, counted from the one that the past alone asks for.
+TUNING_WEEKS, RANKS = 13, (-1, 0, 1, 2)
+
 
 def stock_rotation(tx: DataFrame) -> DataFrame:
     """How fast and evenly each product sells in each store.
@@ -82,6 +91,88 @@ def forecast_error(forecast: DataFrame) -> DataFrame:
     return known.groupBy("store").agg(F.count(gap).alias("days"), F.avg("transactions").alias("avg_transactions"), F.sqrt(F.avg(gap * gap)).alias("rmse"))
 
 
+def replenishment_plan(tx: DataFrame) -> DataFrame:
+    """Units of each product that each store should hold for a week, so that they
+    cover demand in 19 of 20 weeks.
+
+    Weeks run from Sunday to Saturday, and only whole ones count.  The last
+    ``TEST_WEEKS`` are planned from the weeks before them, beside the ``demand``
+    that came; the week after them from all.  Returned goods are no demand.
+    Products that a store sold only since the tested weeks began are left out.
+    """
+    return _planned_weeks(tx).drop("plain")
+
+
+def replenishment_loss(tx: DataFrame) -> DataFrame:
+    """What the tested weeks' proposals would have cost, at ``SHORT`` for each unit
+    missing and ``OVER`` for each left over, beside a plain proposal: the smallest
+    demand of the past that 95% of its weeks do not exceed."""
+    def loss(stock: str) -> Column:
+        return F.coalesce(F.sum(_loss(F.col("demand"), F.col(stock))), F.lit(0.0))
+
+    known = _planned_weeks(tx).where("demand is not null")
+    return known.agg(F.count(F.lit(1)).alias("proposals"), loss("proposed").alias("loss"), loss("plain").alias("plain_loss"))
+
+
+def _planned_weeks(tx: DataFrame) -> DataFrame:
+    """The plan, with the ``plain`` proposal for each week.
+
+    A product's weekly demands are kept in one array, no longer than the table has
+    weeks.  Which of them to hold is chosen once for all products: the rank that
+    would have cost least over the ``TUNING_WEEKS`` before the forecast.
+    """
+    day = F.unix_date(F.to_date("datetime"))
+    period = tx.agg(F.ceil((F.min(day) + 4) / 7).alias("first"), F.floor((F.max(day) + 5) / 7).alias("coming"))
+    weekly = tx.groupBy("store", "product_id", F.floor((day + 4) / 7).alias("week")).agg(F.sum(F.greatest("quantity", F.lit(0.0))).alias("units"))
+    weekly = beside(weekly, period).where("week >= first and week < coming")
+    goods = weekly.groupBy("store", "product_id", "first", "coming").agg(F.collect_list(F.struct("week", "units")).alias("sales"))
+
+    tested, coming = F.col("coming") - TEST_WEEKS, F.col("coming")
+    tried = goods.select(_tuning_losses(tested).alias("tested"), _tuning_losses(coming).alias("coming"))
+    ranks = tried.agg(_cheapest("tested").alias("tested_rank"), _cheapest("coming").alias("coming_rank"))
+    planned = beside(goods.where(F.exists("sales", lambda s: s["week"] < tested)), ranks).select(
+        "store", "product_id", "sales", "coming",
+        _stock(tested, F.col("tested_rank")).alias("tested_stock"), _stock(coming, F.col("coming_rank")).alias("coming_stock"),
+        _stock(tested, F.lit(0)).alias("tested_plain"), _stock(coming, F.lit(0)).alias("coming_plain"),
+        F.explode(F.sequence(tested, coming)).alias("planned"),
+    )
+    sold = F.get(F.filter("sales", lambda s: s["week"] == F.col("planned")), F.lit(0))["units"]
+    known = F.col("planned") < coming
+    return planned.select(
+        "store", "product_id", F.date_from_unix_date((F.col("planned") * 7 - 4).cast("int")).alias("week"),
+        F.when(known, F.coalesce(sold, F.lit(0.0))).alias("demand"),
+        F.when(known, F.col("tested_stock")).otherwise(F.col("coming_stock")).alias("proposed"),
+        F.when(known, F.col("tested_plain")).otherwise(F.col("coming_plain")).alias("plain"),
+    )
+
+
+def _loss(demand: Column, stock: Column) -> Column:
+    return F.greatest(SHORT * (demand - stock), OVER * (stock - demand))
+
+
+def _stock(until: Column, rank: Column) -> Column:
+    """The largest weekly demand before ``until`` but for one in ``COVERED_WEEKS``
+    and ``rank`` more; 0 if there were fewer weeks with sales."""
+    past = F.transform(F.filter("sales", lambda s: s["week"] < until), lambda s: s["units"])
+    place = F.greatest(F.floor((until - F.col("first")) / COVERED_WEEKS) + rank, F.lit(0))
+    return F.coalesce(F.get(F.sort_array(past, asc=False), place.cast("int")), F.lit(0.0))
+
+
+def _tuning_losses(until: Column) -> Column:
+    """The loss of each of ``RANKS`` over the ``TUNING_WEEKS`` before ``until``."""
+    start = until - TUNING_WEEKS
+    stocks = F.transform(F.array(*map(F.lit, RANKS)), lambda rank: _stock(start, rank))
+    sales = F.filter("sales", lambda s: (s["week"] >= start) & (s["week"] < until))
+    idle = TUNING_WEEKS - F.size(sales)
+    return F.transform(stocks, lambda stock: F.aggregate(sales, idle * OVER * stock, lambda sum_, s: sum_ + _loss(s["units"], stock)))
+
+
+def _cheapest(losses: str) -> Column:
+    """The rank with the smallest sum; of equal ones that nearest to 0."""
+    sums = [F.struct(F.round(F.sum(F.get(losses, F.lit(i))), 6), F.lit(abs(rank)), F.lit(rank).alias("rank")) for i, rank in enumerate(RANKS)]
+    return F.array_min(F.array(*sums))["rank"]
+
+
 # --- reference SQL ------------------------------------------------------------
 # The same results as plain SQL over ``purchase_lines`` (DuckDB dialect), with
 # every idle week and day written out.
