@@ -13,6 +13,7 @@ candidate cap is applied: every candidate is scored exactly.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil, sqrt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from basketlens.io import cut_lineage
 from basketlens.operators.baskets import PRODUCT_COOCCURRENCE_SQL, pair_counts, product_cooccurrence
 from basketlens.operators.cleaning import CLEAN_TRANSACTIONS_SQL
-from basketlens.operators.skew import salted_join, spread_partitions
+from basketlens.operators.skew import spread_partitions
 
 ITEM_TYPE = "array<struct<label:string,score:bigint>>"
 
@@ -30,99 +31,87 @@ def customer_products(tx: DataFrame) -> DataFrame:
     return tx.select("customer_id", "product_id").distinct()
 
 
-# Largest pair table that candidate scoring ships to every task.  About 30
-# bytes per hashed pair, so the limit keeps the broadcast near 60 MB.
-BROADCAST_PAIR_LIMIT = 2_000_000
+# Rows of bought products and their partners that one task sums up.
+TASK_REACH = 20_000_000
 
 
-def _hashes_unique(lines: DataFrame) -> bool:
-    """True when ``xxhash64`` gives every distinct customer and product a key
-    of its own, so 64-bit keys can stand in for the id texts exactly."""
-    row = lines.agg(
-        F.count_distinct("customer_id").alias("c"),
-        F.count_distinct(F.xxhash64("customer_id")).alias("ch"),
-        F.count_distinct("product_id").alias("p"),
-        F.count_distinct(F.xxhash64("product_id")).alias("ph"),
+def _numbered(ids: DataFrame, column: str, number: str) -> DataFrame:
+    """Each distinct id with a 64-bit number; the numbers sort as the ids do."""
+    ordered = ids.select(column).distinct().repartitionByRange(column).sortWithinPartitions(column)
+    return cut_lineage(ordered.withColumn(number, F.monotonically_increasing_id()))
+
+
+def _grid(bought: DataFrame, pairs: DataFrame, task_reach: int) -> tuple[int, int]:
+    """Blocks of customers and of candidates, so that each task sums about
+    ``task_reach`` rows and the two tables are repeated as little as possible."""
+    buyers = bought.groupBy("product").agg(F.count(F.lit(1)).alias("buyers"))
+    partners = pairs.groupBy("product").agg(F.count(F.lit(1)).alias("partners"))
+    size = buyers.join(partners, "product").agg(
+        F.sum("buyers").alias("buyers"),
+        F.sum("partners").alias("partners"),
+        F.sum(F.col("buyers") * F.col("partners")).alias("reach"),
     ).first()
-    return row["c"] == row["ch"] and row["p"] == row["ph"]
-
-
-def _summed_reach(lines: DataFrame, pairs: DataFrame, c: str, p: str, broadcast_limit: int):
-    """Sum pair counts over each customer's distinct products and drop the
-    products the customer bought.  ``lines`` has columns (c, p); ``pairs``
-    has (p, other, score) and is already materialised.  Returns (c, p, score) and whether the pair table
-    was broadcast (then the result is partitioned by ``c``)."""
-    small = pairs.count() <= broadcast_limit
-    if small:
-        # Distinct first: a customer with very many lines is then thinned out before they meet in one task.
-        bought = lines.distinct().repartition(spread_partitions(lines.sparkSession), c)
-        reach = bought.join(F.broadcast(pairs), p)
-    else:
-        bought = lines.distinct()
-        reach = salted_join(bought, pairs, p, c)
-    reach = reach.select(c, F.col("other").alias(p), "score")
-    summed = reach.groupBy(c, p).agg(F.sum("score").cast("long").alias("score"))
-    kept = summed.join(bought, [c, p], "left_anti").where(F.col("score") > 0)
-    return kept, small
-
-
-def _scores_by_key(
-    tx: DataFrame, cooc: DataFrame | None, broadcast_limit: int, hash_keys: bool, only: DataFrame | None = None
-):
-    """Candidate scores (customer_key, product_id, score) of all customers, or of
-    those in ``only``, and a table (customer_key, customer_id), or None where the
-    key is the id itself."""
-    pairs = pair_counts(tx) if cooc is None else cooc.select("product_id", "other_id", "score")
-    lines = tx.select("customer_id", "product_id")
-    buyers = lines if only is None else lines.join(only, "customer_id", "left_semi")
-    if not (hash_keys and _hashes_unique(lines)):
-        pairs = cut_lineage(pairs.withColumnRenamed("other_id", "other"))
-        kept, _ = _summed_reach(buyers, pairs, "customer_id", "product_id", broadcast_limit)
-        return kept.withColumnRenamed("customer_id", "customer_key"), None
-    ck, pk = F.xxhash64("customer_id").alias("customer_key"), F.xxhash64("product_id").alias("pk")
-    pairs = cut_lineage(pairs.select(pk, F.xxhash64("other_id").alias("other"), "score"))
-    kept, small = _summed_reach(buyers.select(ck, pk), pairs, "customer_key", "pk", broadcast_limit)
-    customers = buyers.select(ck, "customer_id").distinct()
-    partners = pairs.select(F.col("other").alias("pk")).distinct()
-    products = lines.select(pk, "product_id").distinct().join(partners, "pk", "left_semi")
-    if small:  # no more products than pairs
-        customers = customers.repartition(spread_partitions(tx.sparkSession), "customer_key")
-        products = F.broadcast(products)
-    return kept.join(products, "pk").select("customer_key", "product_id", "score"), customers
-
-
-def _with_customer_id(rows: DataFrame, customers: DataFrame | None) -> DataFrame:
-    if customers is None:
-        return rows.withColumnRenamed("customer_key", "customer_id")
-    return rows.join(customers, "customer_key")
-
-
-def candidate_scores(
-    tx: DataFrame,
-    cooc: DataFrame | None = None,
-    broadcast_limit: int = BROADCAST_PAIR_LIMIT,
-    hash_keys: bool = True,
-) -> DataFrame:
+    if not size["reach"]:
+        return 1, 1
+    tasks = max(spread_partitions(bought.sparkSession), ceil(size["reach"] / task_reach))
+    candidate_blocks = min(tasks, max(1, round(sqrt(tasks * size["partners"] / size["buyers"]))))
+    return ceil(tasks / candidate_blocks), candidate_blocks
+
+
+def _summed_reach(bought: DataFrame, pairs: DataFrame, task_reach: int) -> DataFrame:
+    """Sum the pair counts over each customer's products and drop the products
+    the customer bought: (customer, product) and (product, other, score) in,
+    (customer, other, score) out."""
+    customer_blocks, candidate_blocks = _grid(bought, pairs, task_reach)
+    tasks = customer_blocks * candidate_blocks
+    first = F.pmod(F.xxhash64("customer"), F.lit(customer_blocks)).cast("int") * candidate_blocks
+    candidate_block = F.pmod(F.xxhash64("other"), F.lit(candidate_blocks)).cast("int")
+    in_row = F.sequence(first, first + candidate_blocks - 1)
+    in_column = F.sequence(candidate_block, F.lit(tasks - 1), F.lit(candidate_blocks))
+    reach = (
+        bought.withColumn("block", F.explode(in_row)).repartitionById(tasks, "block")
+        .join(pairs.withColumn("block", F.explode(in_column)).repartitionById(tasks, "block"), ["block", "product"])
+    )
+    # A bought product meets itself with a score of 0; all other scores are higher.
+    summed = reach.groupBy("block", "customer", "other").agg(F.sum("score").alias("score"), F.min("score").alias("least"))
+    return summed.where("least > 0").select("customer", "other", F.col("score").cast("long").alias("score"))
+
+
+def _numbered_scores(tx: DataFrame, cooc: DataFrame | None, task_reach: int, only: DataFrame | None = None):
+    """Candidate scores (customer, other, score) of all customers, or of those in
+    ``only``, with the tables that hold the ids of these customers and products."""
+    bought = cut_lineage(customer_products(tx))
+    products = _numbered(bought, "product_id", "product")
+    if only is not None:
+        bought = bought.join(only, "customer_id", "left_semi")
+    customers = _numbered(bought, "customer_id", "customer")
+    bought = cut_lineage(bought.join(customers, "customer_id").join(products, "product_id").select("customer", "product"))
+    others = products.select(F.col("product_id").alias("other_id"), F.col("product").alias("other"))
+    pairs = (pair_counts(tx) if cooc is None else cooc).where("score > 0")
+    pairs = pairs.join(products, "product_id").join(others, "other_id").select("product", "other", "score")
+    itself = products.select("product", F.col("product").alias("other"), F.lit(0).cast("long").alias("score"))
+    return _summed_reach(bought, cut_lineage(pairs.unionByName(itself)), task_reach), customers, others
+
+
+def candidate_scores(tx: DataFrame, cooc: DataFrame | None = None, task_reach: int = TASK_REACH) -> DataFrame:
     """Score every product a customer never bought by its summed
     co-occurrence with the distinct products the customer did buy.
 
     This is a sparse product of the customer-product and product-product
     tables, and its cost is the reach: every bought product times its number
-    of partners.  To keep that cheap:
-
-    * ids become 64-bit hash keys when a check proves the hashes unique (else
-      the texts are used), and the texts are joined back onto the result;
-    * the pair table is materialised once and counted; when it holds at most
-      ``broadcast_limit`` pairs it is broadcast while the bought products stay
-      partitioned by customer, so each customer's reach is summed inside one
-      task without shuffling the reach rows, and no customer costs more than
-      one pass over the pair table however many products they bought;
-    * beyond the limit both sides are shuffled on the product, and products
-      with more buyers than one partition's share are salted over several
-      tasks (see ``skew.salted_join``).
+    of partners.  The result is cut into blocks of customers by blocks of
+    candidates.  One task joins and sums the rows of one block, so the reach is
+    never shuffled.  Only the two tables are, each repeated once for every block
+    it takes part in.  A product bought by very many customers, or a customer
+    with very many products, is spread over blocks like any other.
+
+    Ids are numbered while scores are summed and put back into the result.
     """
-    scores = _with_customer_id(*_scores_by_key(tx, cooc, broadcast_limit, hash_keys))
-    return scores.select("customer_id", "product_id", "score")
+    scores, customers, others = _numbered_scores(tx, cooc, task_reach)
+    return (
+        scores.join(others, "other").join(customers, "customer")
+        .select("customer_id", F.col("other_id").alias("product_id"), "score")
+    )
 
 
 def product_recommendations(cooc: DataFrame, n: int = 5, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -148,24 +137,23 @@ def customer_recommendations(
     tx: DataFrame,
     n: int = 5,
     cooc: DataFrame | None = None,
-    broadcast_limit: int = BROADCAST_PAIR_LIMIT,
-    hash_keys: bool = True,
+    task_reach: int = TASK_REACH,
     only: DataFrame | None = None,
 ) -> DataFrame:
     """The n best unbought products of each customer, or of the customers in
     ``only`` (one column, ``customer_id``); ties by product id.
 
-    Candidates (see ``candidate_scores``) are ranked where their customer's
-    scores were summed; only the best are joined to the customers' ids.
+    Candidates (see ``candidate_scores``) are ranked by number where they were
+    summed; only the best are joined to the ids of customers and products.
     """
-    scores, customers = _scores_by_key(tx, cooc, broadcast_limit, hash_keys, only)
-    w = Window.partitionBy("customer_key").orderBy(F.desc("score"), F.asc("product_id"))
+    scores, customers, others = _numbered_scores(tx, cooc, task_reach, only)
+    w = Window.partitionBy("customer").orderBy(F.desc("score"), F.asc("other"))
     best = scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-    return _with_customer_id(best, customers).select(
+    return best.join(others, "other").join(customers, "customer").select(
         "customer_id",
         F.col("rank").cast("int").alias("rank"),
-        F.col("product_id").alias("recommended_id"),
-        F.col("score").cast("long").alias("score"),
+        F.col("other_id").alias("recommended_id"),
+        "score",
     )
 
 

@@ -1,5 +1,4 @@
-"""Candidate scoring gives the same rows on each of its execution paths:
-broadcast or shuffled pair table, hashed or text keys."""
+"""Candidate scoring gives the same rows however finely it is cut into blocks."""
 
 from __future__ import annotations
 
@@ -13,25 +12,24 @@ from tests.compare import assert_same_rows, duck_rows
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("broadcast_limit", [0, recommend.BROADCAST_PAIR_LIMIT])
-@pytest.mark.parametrize("hash_keys", [False, True])
-def test_candidate_scores_paths(spark, data_root, folder, broadcast_limit, hash_keys):
+@pytest.mark.parametrize("task_reach", [2_000, recommend.TASK_REACH])
+def test_candidate_scores_paths(spark, data_root, folder, task_reach):
     base = os.path.join(data_root, folder)
     cols, rows = duck_rows(
         recommend.CANDIDATE_SCORES_SQL, {"purchase_lines": os.path.join(base, "purchase_lines.parquet")}
     )
     tx = jobs.clean_lines(spark, base)
-    got = recommend.candidate_scores(tx, broadcast_limit=broadcast_limit, hash_keys=hash_keys)
+    got = recommend.candidate_scores(tx, task_reach=task_reach)
     assert_same_rows(got, cols, rows)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("broadcast_limit, hash_keys", [(0, True), (recommend.BROADCAST_PAIR_LIMIT, False)])
-def test_customer_recommendations_paths(spark, data_root, folder, broadcast_limit, hash_keys):
+@pytest.mark.parametrize("task_reach", [2_000, recommend.TASK_REACH])
+def test_customer_recommendations_paths(spark, data_root, folder, task_reach):
     base = os.path.join(data_root, folder)
     cols, rows = duck_rows(
         recommend.CUSTOMER_RECOMMENDATIONS_SQL, {"purchase_lines": os.path.join(base, "purchase_lines.parquet")}
     )
     tx = jobs.clean_lines(spark, base)
-    got = recommend.customer_recommendations(tx, broadcast_limit=broadcast_limit, hash_keys=hash_keys)
+    got = recommend.customer_recommendations(tx, task_reach=task_reach)
     assert_same_rows(got, cols, rows)
