@@ -1,4 +1,4 @@
-"""Exact quantiles of groups too large for one task's memory."""
+"""Exact quantiles of groups too large for one task."""
 
 from __future__ import annotations
 
@@ -7,18 +7,28 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlens.io import cut_lineage
+
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
     """Quantiles of ``value`` per group, linear between order statistics.
 
-    Equal values are counted before the shuffle, and ranks come from running
-    counts over a sort that can spill, so no group is held in memory.  Nulls are
-    left out.
+    Equal values are counted before the shuffle, and the counts are dealt by
+    range, so one large group is sorted by many tasks.  Each range counts from the
+    total of the group's earlier ranges.  Nulls are left out.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("n"))
-    totals = df.groupBy(*group_cols).agg(F.count(value).alias("total"))
-    before = F.sum("n").over(Window.partitionBy(*group_cols).orderBy(value)) - F.col("n")
-    ranked = counts.withColumn("before", before).join(totals, list(group_cols))
+    groups = list(group_cols)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("n"))
+    counts = cut_lineage(counts.repartitionByRange(*groups, value).withColumn("range", F.spark_partition_id()))
+    ranges = counts.groupBy(*groups, "range").agg(F.sum("n").alias("rows"))
+    whole = Window.partitionBy(*groups)
+    ranges = ranges.select(
+        *groups, "range", F.sum("rows").over(whole).alias("total"),
+        (F.sum("rows").over(whole.orderBy("range")) - F.col("rows")).alias("earlier"),
+    )
+    within = F.sum("n").over(Window.partitionBy(*groups, "range").orderBy(value)) - F.col("n")
+    ranked = counts.withColumn("within", within).join(ranges, [*groups, "range"])
+    ranked = ranked.withColumn("before", F.col("earlier") + F.col("within"))
 
     def at(index: F.Column) -> F.Column:
         """The value at a position, from 0, of the sorted group."""
@@ -29,4 +39,4 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str, quanti
         position = F.lit(q) * (F.col("total") - 1)
         low, high = at(F.floor(position)), at(F.ceil(position))
         results.append((low + (high - low) * F.max(position - F.floor(position))).alias(name))
-    return ranked.groupBy(*group_cols).agg(*results)
+    return ranked.groupBy(*groups).agg(*results)

@@ -339,6 +339,9 @@ def segment_descriptions(seg: DataFrame, group_cols: Sequence[str] = ()) -> Data
 def fit_ml_segments(feat: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 20):
     """Fit the assembler, z-score scaler and seeded k-means; return the
     fitted pipeline model and the assignment with the scaled feature vector.
+
+    Customers are first dealt and sorted by id, since the seed draws the first
+    centres by the place of a row: the same customers give the same segments.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
@@ -351,6 +354,8 @@ def fit_ml_segments(feat: DataFrame, k: int = 3, seed: int = 42, max_iter: int =
             KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster"),
         ]
     )
+    parts = int(feat.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    feat = cut_lineage(feat.repartition(parts, "customer_id").sortWithinPartitions("customer_id"))
     model = pipeline.fit(feat)
     assigned = model.transform(feat).withColumn("cluster", F.col("cluster").cast("int"))
     return model, cut_lineage(assigned)
@@ -358,7 +363,7 @@ def fit_ml_segments(feat: DataFrame, k: int = 3, seed: int = 42, max_iter: int =
 
 def customer_segments_ml(feat: DataFrame, k: int = 3, seed: int = 42) -> DataFrame:
     """MLlib k-means segments: unscaled features plus cluster (ids from 0)."""
-    _, assigned = fit_ml_segments(cut_lineage(feat), k=k, seed=seed)
+    _, assigned = fit_ml_segments(feat, k=k, seed=seed)
     return assigned.select("customer_id", *FEATURES, "cluster")
 
 
@@ -382,7 +387,7 @@ def silhouette_of(assigned: DataFrame) -> DataFrame:
 
 
 def segment_silhouette(feat: DataFrame, k: int = 3, seed: int = 42) -> DataFrame:
-    _, assigned = fit_ml_segments(cut_lineage(feat), k=k, seed=seed)
+    _, assigned = fit_ml_segments(feat, k=k, seed=seed)
     return silhouette_of(assigned)
 
 
