@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 TREES = 12
@@ -123,6 +123,14 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.asarray(column.flatten()).reshape(len(column), -1) if len(column) else np.zeros((0, 1))
 
 
+def _in_blocks(rows: DataFrame, key: str) -> GroupedData:
+    """The rows of each leaf, dealt by a hash of ``key`` into as many blocks as
+    their number asks for.  Leaves are as few as the sample allows."""
+    sizes = rows.groupBy("tree", "leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    dealt = rows.join(F.broadcast(sizes), ["tree", "leaf"])
+    return dealt.groupBy("tree", "leaf", F.pmod(F.xxhash64(key), F.col("blocks")).alias("block"))
+
+
 def nearest(
     vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "vec_id", vec_col: str = "embedding",
     trees: int = TREES, seed: int = 7,
@@ -168,13 +176,9 @@ def nearest(
                 )
 
     index = distinct.mapInArrow(route, "tree int, leaf int, vec array<double>, ids array<long>")
-    # A leaf is dealt out by vector hash, in as many blocks as its size asks for; leaves are as few as the sample allows.
-    index = index.join(F.broadcast(index.groupBy("tree", "leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))), ["tree", "leaf"])
-    blocks = index.groupBy("tree", "leaf", F.pmod(F.xxhash64("vec"), F.col("blocks")).alias("block"))
-    blocks = blocks.agg(F.collect_list(F.struct("vec", "ids")).alias("members"))
+    blocks = _in_blocks(index, "vec").agg(F.collect_list(F.struct("vec", "ids")).alias("members"))
     visits = asked.mapInArrow(ask, "tree int, leaf int, query_id long, point array<double>")
-    visits = visits.groupBy("tree", "leaf", F.pmod(F.xxhash64("query_id"), F.lit(64)).alias("part"))
-    visits = visits.agg(F.collect_list(F.struct("query_id", "point")).alias("asked"))
+    visits = _in_blocks(visits, "query_id").agg(F.collect_list(F.struct("query_id", "point")).alias("asked"))
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = _Best(k)
