@@ -101,7 +101,7 @@ def upload_analysis(spark, base, file_id: int | None = None):
     check, so the job demonstrates an accepted upload."""
     files = landed(spark, base)
     if file_id is None:
-        ok = U.file_reports(files).where(F.col("status") == "ok").agg(F.min("file_id")).first()[0]
+        ok = C.clean_transactions(L.csv_ingest(files), keep=("file_id",)).agg(F.min("file_id")).first()[0]
         if ok is None:
             raise U.UploadRejected("No landed file can be analysed.")
         file_id = int(ok)

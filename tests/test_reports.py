@@ -184,3 +184,10 @@ def test_ingested_lines_are_those_of_the_files(spark, small_dir):
             at = len(names) - 1 - names[::-1].index("quantity")
             want = sorted(r[at] for r in rows if len(r) > at)
             assert sorted(r.quantity for r in got if r.quantity is not None) == want
+
+
+def test_first_good_upload_is_analysed(spark, small_dir):
+    good = [r for r in jobs.landing_validation(spark, small_dir).collect() if r.status == "ok"]
+    first = min(good, key=lambda r: r.file_id)
+    row = jobs.upload_analysis(spark, small_dir).first()
+    assert (row.file_id, row.source_name, row.row_count) == (first.file_id, first.file_name, first.valid_rows)
