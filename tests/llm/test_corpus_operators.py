@@ -158,6 +158,18 @@ def test_voronoi_cells_lose_no_link(monkeypatch):
     assert {tuple(sorted(p)) for p in jaccard_join.region_links(sets, 80)} == want and want
 
 
+def test_near_copies_are_linked_without_comparing_all_pairs(monkeypatch):
+    rng, compared, overlaps = np.random.default_rng(5), [], jaccard_join._overlaps
+    monkeypatch.setattr(jaccard_join, "_overlaps", lambda sets, pivots=None: compared.append(len(sets) * len(sets if pivots is None else pivots)) or overlaps(sets, pivots))
+    text = rng.choice(100_000, 100, replace=False)
+    sets = [np.unique(np.concatenate([text[k % 9 :], 100_000 + rng.choice(100_000, k % 7)])).astype(np.uint64) for k in range(1_500)]
+    sets += [np.arange(i, i + 50, dtype=np.uint64) + 1_000_000 for i in range(0, 60, 3)]  # a chain apart from them
+    found = dict(jaccard_join._forest(len(sets), jaccard_join.region_links(sets, 80, connect=True)))
+    assert {found.get(i, i) for i in range(1_500)} == {0}
+    assert {found.get(i, i) for i in range(1_500, len(sets))} == {1_500}
+    assert sum(compared) < len(sets) ** 2 / 10
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3), (5, 4)]
     got = {r.node: r.component for r in components.components(spark.createDataFrame(links, "a long, b long")).collect()}
