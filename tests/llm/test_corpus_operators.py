@@ -260,6 +260,16 @@ def test_maximal_segments_match_their_definition():
         assert sorted(s for *_, s in toxicity.maximal_segments(scores)) == sorted(split(0, 12))
 
 
+def test_sample_of_vectors_sends_few_more_to_the_driver(spark, monkeypatch):
+    rows = spark.range(0, 6_000, numPartitions=12).select(F.array(F.col("id") % 5_000 + 0.5, F.lit(1.0)).alias("vec"))
+    want = [r.vec for r in rows.distinct().orderBy(F.xxhash64("vec")).limit(200).collect()]
+    sorted_rows, order = [], type(rows).orderBy
+    monkeypatch.setattr(type(rows), "orderBy", lambda df, *by: sorted_rows.append(df.count()) or order(df, *by))
+    assert ann_forest._sample(rows, 200).tolist() == want
+    assert sorted_rows[0] < 500
+    assert len(ann_forest._sample(rows, 9_000)) == 5_000
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(5)
     vectors = {i: rng.normal(size=8).tolist() for i in range(600)} | {600 + i: [1.0] * 8 for i in range(30)}
