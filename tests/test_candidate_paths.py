@@ -33,3 +33,16 @@ def test_customer_recommendations_paths(spark, data_root, folder, task_reach):
     tx = jobs.clean_lines(spark, base)
     got = recommend.customer_recommendations(tx, task_reach=task_reach)
     assert_same_rows(got, cols, rows)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_products_that_cannot_be_among_the_best_are_not_summed(spark, data_root, folder, monkeypatch):
+    monkeypatch.setattr(recommend, "FIRST_SUMMED", (8, 20))
+    summed, sum_reach = [], recommend._summed_reach
+    monkeypatch.setattr(recommend, "_summed_reach", lambda bought, *rest: summed.append(bought.count()) or sum_reach(bought, *rest))
+    base = os.path.join(data_root, folder)
+    cols, rows = duck_rows(
+        recommend.CUSTOMER_RECOMMENDATIONS_SQL, {"purchase_lines": os.path.join(base, "purchase_lines.parquet")}
+    )
+    assert_same_rows(recommend.customer_recommendations(jobs.clean_lines(spark, base)), cols, rows)
+    assert len(summed) == 3 and summed[2] < summed[0]
