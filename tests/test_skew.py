@@ -49,3 +49,15 @@ def test_one_large_basket_pair_counts(spark):
                 if a != b:
                     want[(a, b)] = want.get((a, b), 0) + 1
     assert got == want
+
+
+def test_pairs_are_counted_in_one_order(spark, monkeypatch):
+    rows = [("s", f"b{i % 3}", f"p{i}") for i in range(9)]
+    tx = spark.createDataFrame(rows, "source_name string, transaction_id string, product_id string")
+    counted, both_ways = [], baskets._both_ways
+    monkeypatch.setattr(baskets, "_both_ways", lambda pairs: counted.append(pairs.count()) or both_ways(pairs))
+    want = {(a, b, 1) for _, x, a in rows for _, y, b in rows if x == y and a != b}
+    for pairs in (baskets.pair_counts(tx), baskets.product_cooccurrence(tx), baskets.product_cooccurrence(tx, ["source_name"])):
+        found = [(r.product_id, r.other_id, r.score) for r in pairs.collect()]
+        assert set(found) == want and len(found) == len(want)
+    assert counted == [len(want) / 2] * 3
