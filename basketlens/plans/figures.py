@@ -55,7 +55,7 @@ def report_figures(files: DataFrame, chosen: DataFrame) -> DataFrame:
         _section("customer_segments", customers, ["customer_id"]),
         _section("segment_descriptions", segments.segment_descriptions(customers, FILE), ["cluster"]),
         _section("customer_recommendations", _customer_recommendations(tx), ["customer_id", "rank"]),
-        _section("product_recommendations", product_recommendations(product_cooccurrence(tx, FILE), 5, FILE), ["product_id", "rank"]),
+        _section("product_recommendations", product_recommendations(product_cooccurrence(tx, FILE, basket_ids=False), 5, FILE), ["product_id", "rank"]),
         _section("insights", _findings(products, categories, days, customers), ["position"]),
     ]
     names = tx.select("file_id", "source_name").distinct()

@@ -61,3 +61,10 @@ def test_pairs_are_counted_in_one_order(spark, monkeypatch):
         found = [(r.product_id, r.other_id, r.score) for r in pairs.collect()]
         assert set(found) == want and len(found) == len(want)
     assert counted == [len(want) / 2] * 3
+
+
+def test_pairs_are_counted_without_sorting_them(spark):
+    tx = spark.createDataFrame([("b0", "p0"), ("b0", "p1")], "transaction_id string, product_id string")
+    pairs = baskets.product_cooccurrence(tx)
+    assert "SortAggregate" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in pairs.collect()} == {("p0", "p1", 1, "b0"), ("p1", "p0", 1, "b0")}
