@@ -46,3 +46,14 @@ def test_products_that_cannot_be_among_the_best_are_not_summed(spark, data_root,
     )
     assert_same_rows(recommend.customer_recommendations(jobs.clean_lines(spark, base)), cols, rows)
     assert len(summed) == 3 and summed[2] < summed[0]
+
+
+def test_scores_are_summed_without_a_row_for_each_partner(spark):
+    bought = spark.createDataFrame([(1, 10), (1, 11), (2, 12)], "customer long, product long")
+    counts = [(10, 12, 3), (11, 12, 4), (11, 13, 7), (12, 10, 3), (12, 11, 4), (13, 11, 7), (10, 11, 5), (11, 10, 5)]
+    pairs = spark.createDataFrame(counts, "product long, other long, score long")
+    summed = recommend._summed_reach(bought, pairs, recommend.TASK_REACH)
+    assert "Join" not in summed._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in summed.collect()} == {(1, 12, 7), (1, 13, 7), (2, 10, 3), (2, 11, 4)}
+    best = recommend._summed_reach(bought, pairs, recommend.TASK_REACH, 1)
+    assert {(1, 12, 7), (2, 11, 4)} <= {tuple(r) for r in best.collect()}
