@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import beside
-from basketlens.io import cut_lineage
+from basketlens.io import stored
 
 #: Chance of going on to a partner rather than to any product.
 FOLLOW = 0.85
@@ -25,15 +24,16 @@ def product_influence(tx: DataFrame, pairs: DataFrame, follow: float = FOLLOW) -
     and are passed along until none changes any more.
 
     ``pairs`` has ``product_id``, ``other_id`` and ``score`` in both directions.
-    Pairs are read once and stay with the tasks that hold them; each round moves
-    one number for each pair at most.
+    Pairs are counted once and stay with the tasks that read them.  Shares are stored
+    after each round, so that Spark knows how few they are and sends them to the pairs.
     """
+    pairs = stored(pairs.select("product_id", "other_id", "score"))
     products = tx.select("product_id").distinct()
     totals = pairs.groupBy("product_id").agg(F.sum("score").alias("total"), F.count(F.lit(1)).alias("partners"))
-    ranks = cut_lineage(products.join(totals, "product_id", "left").select("product_id", F.coalesce("partners", F.lit(0)).cast("long").alias("partners"), "total"))
+    ranks = stored(products.join(totals, "product_id", "left").select("product_id", F.coalesce("partners", F.lit(0)).cast("long").alias("partners"), "total"))
     n = ranks.count()
     steps = pairs.join(totals, "product_id").select("product_id", "other_id", (F.col("score") / F.col("total")).alias("chance"))
-    steps = steps.repartition("product_id").persist(StorageLevel.DISK_ONLY)
+    steps = stored(steps)
     ranks = ranks.select("product_id", "partners", F.lit(1 / max(1, n)).alias("influence"))
     for _ in range(MAX_ROUNDS if n else 0):
         received = (
@@ -44,10 +44,9 @@ def product_influence(tx: DataFrame, pairs: DataFrame, follow: float = FOLLOW) -
             "product_id", "partners", F.col("influence").alias("before"),
             (F.col("free") / n + follow * F.coalesce("received", F.lit(0.0))).alias("influence"),
         )
-        moved = cut_lineage(moved)
+        moved = stored(moved)
         change = moved.agg(F.max(F.abs(F.col("influence") / F.col("before") - 1))).first()[0]
         ranks = moved.drop("before")
         if change < SETTLED:
             break
-    steps.unpersist()
     return ranks
