@@ -57,3 +57,10 @@ def test_scores_are_summed_without_a_row_for_each_partner(spark):
     assert {tuple(r) for r in summed.collect()} == {(1, 12, 7), (1, 13, 7), (2, 10, 3), (2, 11, 4)}
     best = recommend._summed_reach(bought, pairs, recommend.TASK_REACH, 1)
     assert {(1, 12, 7), (2, 11, 4)} <= {tuple(r) for r in best.collect()}
+
+
+def test_partners_are_ranked_before_they_get_their_ids(spark, data_root):
+    ranked = jobs.per_source_recommendations(spark, os.path.join(data_root, "sf0.001"))
+    plan = ranked._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and not any("_id#" in line or "source_name#" in line for line in windows)
