@@ -191,3 +191,8 @@ def test_first_good_upload_is_analysed(spark, small_dir):
     first = min(good, key=lambda r: r.file_id)
     row = jobs.upload_analysis(spark, small_dir).first()
     assert (row.file_id, row.source_name, row.row_count) == (first.file_id, first.file_name, first.valid_rows)
+
+
+def test_series_read_the_lines_once(spark, small_dir):
+    tx = jobs.clean_lines(spark, small_dir)
+    assert set(report.labeled_series(tx).inputFiles()).isdisjoint(tx.inputFiles())
